@@ -29,6 +29,8 @@ def reference_sql() -> dict[str, str]:
             continue
         body = path.read_text().strip()
         if body.startswith("-- uses clean_feeds"):
-            body = f"WITH {shared},\n{body.split(chr(10), 1)[1]}"
+            rest = body.split("\n", 1)[1].lstrip()
+            joiner = "\n" if rest[:6].upper() == "SELECT" else ",\n"
+            body = f"WITH {shared}{joiner}{rest}"
         out[path.stem] = body
     return out
