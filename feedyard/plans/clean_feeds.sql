@@ -29,6 +29,41 @@ user_read AS (
     FROM user_topic
     WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
 ),
+pin_stream_read AS (
+    SELECT NULL::INTEGER AS topic_partition, NULL::BIGINT AS record_offset, arrival_time AS landed_at,
+           data->'$.Data'->>'$.index' AS "index", data->'$.Data'->>'$.unique_id' AS unique_id,
+           data->'$.Data'->>'$.title' AS title, data->'$.Data'->>'$.description' AS description,
+           data->'$.Data'->>'$.poster_name' AS poster_name,
+           data->'$.Data'->>'$.follower_count' AS follower_count,
+           data->'$.Data'->>'$.tag_list' AS tag_list,
+           data->'$.Data'->>'$.is_image_or_video' AS is_image_or_video,
+           data->'$.Data'->>'$.image_src' AS image_src, data->'$.Data'->>'$.downloaded' AS downloaded,
+           data->'$.Data'->>'$.save_location' AS save_location, data->'$.Data'->>'$.category' AS category
+    FROM pin_stream
+    WHERE regexp_matches(stream_name, '-pin$')
+      AND CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' AND json_type(data, '$.Data') = 'OBJECT'
+               ELSE false END
+),
+geo_stream_read AS (
+    SELECT NULL::INTEGER AS topic_partition, NULL::BIGINT AS record_offset, arrival_time AS landed_at,
+           data->'$.Data'->>'$.ind' AS ind, data->'$.Data'->>'$.timestamp' AS "timestamp",
+           data->'$.Data'->>'$.latitude' AS latitude, data->'$.Data'->>'$.longitude' AS longitude,
+           data->'$.Data'->>'$.country' AS country
+    FROM geo_stream
+    WHERE regexp_matches(stream_name, '-geo$')
+      AND CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' AND json_type(data, '$.Data') = 'OBJECT'
+               ELSE false END
+),
+user_stream_read AS (
+    SELECT NULL::INTEGER AS topic_partition, NULL::BIGINT AS record_offset, arrival_time AS landed_at,
+           data->'$.Data'->>'$.ind' AS ind, data->'$.Data'->>'$.first_name' AS first_name,
+           data->'$.Data'->>'$.last_name' AS last_name, data->'$.Data'->>'$.age' AS age,
+           data->'$.Data'->>'$.date_joined' AS date_joined
+    FROM user_stream
+    WHERE regexp_matches(stream_name, '-user$')
+      AND CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' AND json_type(data, '$.Data') = 'OBJECT'
+               ELSE false END
+),
 pin_blank AS (
     SELECT topic_partition, record_offset, landed_at,
            nullif("index", '') AS "index", nullif(unique_id, '') AS unique_id,
@@ -40,11 +75,11 @@ pin_blank AS (
            nullif(nullif(tag_list, ''), 'N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e') AS tag_list,
            nullif(is_image_or_video, '') AS is_image_or_video,
            nullif(nullif(image_src, ''), 'Image src error.') AS image_src,
-           nullif(save_location, '') AS save_location, nullif(category, '') AS category
-    FROM pin_read
+           nullif(save_location, '') AS save_location, nullif(category, '') AS category, src
+    FROM (SELECT *, 'topic' AS src FROM pin_read UNION ALL SELECT *, 'stream' AS src FROM pin_stream_read)
 ),
-pin_clean AS (
-    SELECT topic_partition, record_offset, landed_at,
+pin_all_clean AS (
+    SELECT src, topic_partition, record_offset, landed_at,
            CASE WHEN regexp_matches("index", '^\s*[+-]?[0-9]+\s*$')
                 THEN TRY_CAST(trim("index") AS BIGINT) END AS ind,
            unique_id, title, description,
@@ -61,8 +96,10 @@ pin_clean AS (
            replace(save_location, 'Local save in ', '') AS save_location, category
     FROM pin_blank
 ),
-geo_clean AS (
-    SELECT topic_partition, record_offset, landed_at,
+pin_clean AS (SELECT * EXCLUDE (src) FROM pin_all_clean WHERE src = 'topic'),
+pin_stream_clean AS (SELECT * EXCLUDE (src) FROM pin_all_clean WHERE src = 'stream'),
+geo_all_clean AS (
+    SELECT src, topic_partition, record_offset, landed_at,
            CASE WHEN regexp_matches(nullif(ind, ''), '^\s*[+-]?[0-9]+\s*$')
                 THEN TRY_CAST(trim(ind) AS BIGINT) END AS ind,
            nullif(country, '') AS country,
@@ -70,10 +107,12 @@ geo_clean AS (
            CASE WHEN regexp_matches("timestamp", '^[0-9]{2}/[0-9]{2}/[0-9]{4}, [0-9]{2}:[0-9]{2}:[0-9]{2}$')
                 THEN timezone('UTC', try_strptime("timestamp", '%m/%d/%Y, %H:%M:%S')) END AS "timestamp",
            "timestamp" AS timestamp_raw
-    FROM geo_read
+    FROM (SELECT *, 'topic' AS src FROM geo_read UNION ALL SELECT *, 'stream' AS src FROM geo_stream_read)
 ),
-user_clean AS (
-    SELECT topic_partition, record_offset, landed_at,
+geo_clean AS (SELECT * EXCLUDE (src) FROM geo_all_clean WHERE src = 'topic'),
+geo_stream_clean AS (SELECT * EXCLUDE (src) FROM geo_all_clean WHERE src = 'stream'),
+user_all_clean AS (
+    SELECT src, topic_partition, record_offset, landed_at,
            CASE WHEN regexp_matches(nullif(ind, ''), '^\s*[+-]?[0-9]+\s*$')
                 THEN TRY_CAST(trim(ind) AS BIGINT) END AS ind,
            concat_ws(' ', nullif(first_name, ''), nullif(last_name, '')) AS user_name,
@@ -82,8 +121,10 @@ user_clean AS (
            CASE WHEN regexp_matches(date_joined, '^[0-9]{2}/[0-9]{2}/[0-9]{4}, [0-9]{2}:[0-9]{2}:[0-9]{2}$')
                 THEN timezone('UTC', try_strptime(date_joined, '%m/%d/%Y, %H:%M:%S')) END AS date_joined,
            date_joined AS date_joined_raw
-    FROM user_read
+    FROM (SELECT *, 'topic' AS src FROM user_read UNION ALL SELECT *, 'stream' AS src FROM user_stream_read)
 ),
+user_clean AS (SELECT * EXCLUDE (src) FROM user_all_clean WHERE src = 'topic'),
+user_stream_clean AS (SELECT * EXCLUDE (src) FROM user_all_clean WHERE src = 'stream'),
 user_grouped AS (
     SELECT ind, user_name, age, date_joined,
            CASE WHEN age < 25 THEN '18-24' WHEN age < 36 THEN '25-35' WHEN age < 51 THEN '36-50'
