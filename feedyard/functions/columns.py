@@ -112,11 +112,12 @@ def wire_time(c: Column, is_local: bool) -> Column:
 
     ``is_local`` is True for zone-less (``TIMESTAMP_NTZ`` or DATE) values, whose
     wall-clock fields are used as they are; instants are shown on the UTC clock.
+    NULL stays NULL.
     """
     t = c if is_local else F.to_utc_timestamp(c, F.current_timezone())
-    return F.format_string("%02d/%02d/%04d, %02d:%02d:%02d",
-                           F.month(t), F.dayofmonth(t), F.year(t),
-                           F.hour(t), F.minute(t), F.second(t))
+    return F.when(c.isNotNull(), F.format_string(
+        "%02d/%02d/%04d, %02d:%02d:%02d",
+        F.month(t), F.dayofmonth(t), F.year(t), F.hour(t), F.minute(t), F.second(t)))
 
 
 def is_whole_number(c: Column) -> Column:
