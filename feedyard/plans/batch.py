@@ -7,9 +7,12 @@
    it stays in the clean table with a NULL key) and ``not_object`` (not a
    record).  ``bad_key`` and ``not_object`` folders keep the raw value: they
    are the set-aside records, and a bad record never stops the run.
-3. Every report reads the stored clean tables (column-pruned Parquet, so a
-   lost executor costs a re-read, not a re-parse) and is written to
-   ``reports/<name>/``.
+3. Two pair tables are built once from the stored clean tables and stored:
+   joined row counts per key for posts with locations and posts with users,
+   carrying every value the reports group on.  The feeds are thus joined
+   twice in total, and a lost executor costs a re-read, not a re-parse.
+4. Every report is one aggregation over a stored pair table (or the clean
+   user table) and is written to ``reports/<name>/``.
 
 Writes overwrite, so a scheduled rerun over the same topics gives the same
 tables.
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from feedyard.feeds import FEEDS
 from feedyard.operators.cleaning import clean_feed
-from feedyard.plans.reports import all_reports
+from feedyard.plans.reports import posts_geo_pairs, posts_user_pairs, reports_from_pairs
 from feedyard.sources.topics import META, decode_topic, record_columns, select_partitions
 
 CLEAN_STATUSES = ("ok", "bad_key")
@@ -57,12 +60,17 @@ def read_set_aside(spark: SparkSession, path: str, feed: str) -> DataFrame:
                       F.col("_status").alias("reason")))
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_batch(spark: SparkSession, topics: dict[str, str], out: str,
               partitions: Sequence[int] | None = None) -> dict[str, DataFrame]:
     """Runs the whole batch job and returns every report as a stored table.
 
-    ``topics`` maps each feed to its topic table; ``out`` receives ``clean/``
-    and ``reports/``.
+    ``topics`` maps each feed to its topic table; ``out`` receives ``clean/``,
+    ``pairs/`` and ``reports/``.
     """
     clean = {}
     for feed, path in topics.items():
@@ -70,7 +78,9 @@ def run_batch(spark: SparkSession, topics: dict[str, str], out: str,
         target = f"{out}/clean/{feed}"
         stage_clean_table(raw, feed, target)
         clean[feed] = read_clean_table(spark, target, feed)
-    reports = all_reports(clean["pin"], clean["geo"], clean["user"])
+    geo_pairs = _store(posts_geo_pairs(clean["pin"], clean["geo"]), f"{out}/pairs/posts_geo")
+    user_pairs = _store(posts_user_pairs(clean["pin"], clean["user"]), f"{out}/pairs/posts_user")
+    reports = reports_from_pairs(geo_pairs, user_pairs, clean["user"])
     stored = {}
     for name, df in reports.items():
         target = f"{out}/reports/{name}"

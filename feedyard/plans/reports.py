@@ -169,6 +169,7 @@ def users_joined_by_year(user: DataFrame) -> DataFrame:
                 .orderBy(F.col("year_joined").asc_nulls_first()))
 
 
+# Names of the reports the scheduled batch run produces, in run order.
 REPORTS = (
     "category_counts_by_country", "category_maxima_by_country", "top_category_by_country",
     "category_counts_by_year", "top_category_by_year", "poster_followers_by_country",
@@ -178,13 +179,49 @@ REPORTS = (
 )
 
 
-def all_reports(pin: DataFrame, geo: DataFrame, user: DataFrame) -> dict[str, DataFrame]:
-    """Every report of the scheduled batch run, keyed by name."""
-    by_country = category_counts_by_country(pin, geo)
-    by_year = category_counts_by_year(pin, geo)
-    followers = poster_followers_by_country(pin, geo)
-    by_age = category_counts_by_age_group(pin, user)
-    out = {
+# Shared pair tables for the batch run -----------------------------------------
+
+GEO_PAIR_COLUMNS = ("category", "poster_name", "follower_count")
+USER_PAIR_COLUMNS = ("category", "follower_count")
+
+
+def posts_geo_pairs(pin: DataFrame, geo: DataFrame) -> DataFrame:
+    """Joined post-location row counts per key and every value the reports group on."""
+    places = geo.select("ind", "country", utc_year(F.col("timestamp")).alias("post_year"))
+    return pair_counts(pin, GEO_PAIR_COLUMNS, places, ["country", "post_year"])
+
+
+def posts_user_pairs(pin: DataFrame, user: DataFrame) -> DataFrame:
+    """Joined post-user row counts per key and every value the reports group on."""
+    return pair_counts(pin, USER_PAIR_COLUMNS, _with_user_groups(user), ["age_group", "year_joined"])
+
+
+def reports_from_pairs(geo_pairs: DataFrame, user_pairs: DataFrame,
+                       user: DataFrame) -> dict[str, DataFrame]:
+    """Every report of the scheduled batch run from the two shared pair tables.
+
+    Each report is one aggregation over a stored pair table, so the feeds are
+    joined twice in total rather than once per report.
+    """
+    by_country = (_counted_categories(geo_pairs, "country")
+                  .select("country", "category", "category_count")
+                  .orderBy(F.col("country").asc_nulls_first(), F.col("category").asc_nulls_first()))
+    by_year = (_counted_categories(geo_pairs, "post_year")
+               .select("post_year", "category", "category_count")
+               .orderBy(F.col("category").asc_nulls_first(), F.col("post_year").asc_nulls_first()))
+    followers = (geo_pairs.groupBy("country", "poster_name")
+                 .agg(F.max("follower_count").alias("follower_count"))
+                 .orderBy(F.col("country").asc_nulls_first(), F.col("poster_name").asc_nulls_first()))
+    by_age = (_counted_categories(user_pairs, "age_group")
+              .select("age_group", "category", "category_count")
+              .orderBy(F.col("category").asc_nulls_first(), F.col("age_group").asc_nulls_first()))
+
+    def median(keys: list[str]) -> DataFrame:
+        out = weighted_lower_median(user_pairs, keys, "follower_count", "pairs",
+                                    "median_follower_count")
+        return out.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+    return {
         "category_counts_by_country": by_country,
         "category_maxima_by_country": category_maxima_by_country(by_country),
         "top_category_by_country": top_category_by_country(by_country),
@@ -195,10 +232,13 @@ def all_reports(pin: DataFrame, geo: DataFrame, user: DataFrame) -> dict[str, Da
         "top_poster_overall": top_poster_overall(followers),
         "category_counts_by_age_group": by_age,
         "top_category_by_age_group": top_category_by_age_group(by_age),
-        "median_followers_by_age_group": median_followers_by_age_group(pin, user),
+        "median_followers_by_age_group": median(["age_group"]),
         "users_joined_by_year": users_joined_by_year(user),
-        "median_followers_by_join_year": median_followers_by_join_year(pin, user),
-        "median_followers_by_age_group_and_join_year":
-            median_followers_by_age_group_and_join_year(pin, user),
+        "median_followers_by_join_year": median(["year_joined"]),
+        "median_followers_by_age_group_and_join_year": median(["age_group", "year_joined"]),
     }
-    return out
+
+
+def all_reports(pin: DataFrame, geo: DataFrame, user: DataFrame) -> dict[str, DataFrame]:
+    """Every report of the scheduled batch run, keyed by name, from clean tables."""
+    return reports_from_pairs(posts_geo_pairs(pin, geo), posts_user_pairs(pin, user), user)
