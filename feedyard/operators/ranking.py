@@ -43,3 +43,15 @@ def slice_rows(df: DataFrame, order: Sequence[Column], offset: int, n: int,
     """
     part = df.orderBy(*order).offset(offset).limit(n)
     return numbered(part, order, name, start=offset).withColumn(name, F.col(name).cast("bigint"))
+
+
+def join_to_group_max(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """Rows that hold their group's maximum, found by joining the maxima back.
+
+    Same rows as :func:`top_per_group`; the join is NULL-safe on the group keys
+    so a NULL group keeps its winners.  It costs an aggregation and a join where
+    the window needs one shuffle, and serves callers that want the join form.
+    """
+    maxima = df.groupBy(*keys).agg(F.max(measure).alias("_max"))
+    cond = [df[k].eqNullSafe(maxima[k]) for k in keys] + [df[measure] == maxima["_max"]]
+    return df.join(maxima, cond, "left_semi")
