@@ -41,3 +41,30 @@ def test_slice_rows(spark):
     got = slice_rows(df, [F.col("k")], 10, 5).collect()
     assert [(r.position, r.k) for r in got] == [(10 + i, 7 * (10 + i)) for i in range(5)]
     assert slice_rows(df, [F.col("k")], 5000, 5).count() == 0
+
+
+def test_value_bucket_keeps_order(spark):
+    from feedyard.operators.quantiles import value_bucket
+
+    values = sorted({0, 1, 5, 9, 10, 99, 100, 101, 999, 1000, 1001, 25000, 25999, 26000,
+                     2 ** 31, 2 ** 31 + 1, 10 ** 15, 2 ** 62, -1, -5, -10, -999, -1000,
+                     9223372036854775807, -9223372036854775808})
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = [r.b for r in df.select(value_bucket(F.col("v")).alias("b")).orderBy("v").collect()]
+    assert got == sorted(got)
+    assert len(set(got)) > len(values) // 2
+
+
+def test_weighted_median_with_wide_values(spark):
+    from feedyard.operators.quantiles import weighted_lower_median
+
+    rng = random.Random(11)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, rng.randrange(0, 10 ** rng.randrange(1, 12))]),
+             rng.randrange(1, 4)) for _ in range(400)]
+    rows.append(("only-null", None, 3))
+    df = spark.createDataFrame(rows, "g string, v long, w long")
+    got = {r.g: r.m for r in weighted_lower_median(df, ["g"], "v", "w", "m").collect()}
+    for g in {r[0] for r in rows}:
+        expanded = sorted(v for gg, v, w in rows if gg == g and v is not None for _ in range(w))
+        want = expanded[(len(expanded) + 1) // 2 - 1] if expanded else None
+        assert got[g] == want, g
