@@ -33,6 +33,16 @@ def parse_record(value: Column, feed: Feed) -> Column:
     return F.from_json(value, _with_corrupt(feed.text_schema()), _PARSE_OPTIONS)
 
 
+def parsed_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Adds ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    A filter on a parsed column would otherwise be pushed below the parse and
+    repeat it; producing the column from a one-element generator keeps the
+    filter above it, so each record is parsed once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def is_object(parsed: Column) -> Column:
     """True when the parsed text was a JSON object (not empty, null, truncated, ...)."""
     return parsed.isNotNull() & parsed[CORRUPT].isNull()

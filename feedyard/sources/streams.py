@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedyard.feeds import FEEDS, STREAM_SCHEMA, Feed
 from feedyard.functions.columns import is_whole_number
-from feedyard.functions.wire import CORRUPT, parse_stream_envelope
+from feedyard.functions.wire import CORRUPT, parse_stream_envelope, parsed_once
 
 STREAM_META = ("sequence_number", "stream_name", "shard_id", "partition_key", "arrival_time")
 
@@ -37,9 +37,9 @@ def decode_envelopes(raw: DataFrame, feed: Feed) -> DataFrame:
                .when(rec.isNull(), F.lit("no Data record"))
                .when(key.isNull(), F.lit("missing key"))
                .when(~is_whole_number(key), F.lit("key is not a whole number")))
-    return (raw.withColumn("_env", env)
-               .withColumn("_rec", rec)
-               .withColumn("_reason", reason))
+    return (parsed_once(raw, env, "_env")
+            .withColumn("_rec", rec)
+            .withColumn("_reason", reason))
 
 
 def stream_records(raw: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:

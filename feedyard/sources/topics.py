@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedyard.feeds import Feed
 from feedyard.functions.columns import is_whole_number
-from feedyard.functions.wire import is_object, parse_record
+from feedyard.functions.wire import is_object, parse_record, parsed_once
 
 META = ("topic_partition", "record_offset", "landed_at")
 
@@ -38,9 +38,8 @@ def decode_topic(raw: DataFrame, feed: Feed, value: str = "value") -> DataFrame:
     ``_status`` is ``ok``, ``bad_key`` (a JSON object whose key is absent, null
     or not a whole number) or ``not_object``.
     """
-    rec = parse_record(F.col(value), feed)
-    return (raw.withColumn("_rec", rec)
-               .withColumn("_status", record_status(F.col("_rec"), feed)))
+    parsed = parsed_once(raw, parse_record(F.col(value), feed), "_rec")
+    return parsed.withColumn("_status", record_status(F.col("_rec"), feed))
 
 
 def record_status(rec: Column, feed: Feed) -> Column:
