@@ -15,12 +15,15 @@
    user table) and is written to ``reports/<name>/``.
 
 Writes overwrite, so a scheduled rerun over the same topics gives the same
-tables.
+tables.  Independent writes (the three feeds, the two pair tables, the
+reports) are submitted from a few driver threads at once, so small jobs share
+the cluster instead of queueing behind each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,28 +68,39 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _all(tasks: dict[str, Callable[[], object]], parallel: int) -> dict[str, object]:
+    """Runs independent Spark actions from up to ``parallel`` driver threads."""
+    if parallel <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_batch(spark: SparkSession, topics: dict[str, str], out: str,
-              partitions: Sequence[int] | None = None) -> dict[str, DataFrame]:
+              partitions: Sequence[int] | None = None, parallel: int = 4) -> dict[str, DataFrame]:
     """Runs the whole batch job and returns every report as a stored table.
 
     ``topics`` maps each feed to its topic table; ``out`` receives ``clean/``,
-    ``pairs/`` and ``reports/``.
+    ``pairs/`` and ``reports/``.  ``parallel`` bounds the Spark jobs in flight.
     """
-    clean = {}
-    for feed, path in topics.items():
-        raw = select_partitions(spark.read.parquet(path), partitions)
-        target = f"{out}/clean/{feed}"
-        stage_clean_table(raw, feed, target)
-        clean[feed] = read_clean_table(spark, target, feed)
-    geo_pairs = _store(posts_geo_pairs(clean["pin"], clean["geo"]), f"{out}/pairs/posts_geo")
-    user_pairs = _store(posts_user_pairs(clean["pin"], clean["user"]), f"{out}/pairs/posts_user")
-    reports = reports_from_pairs(geo_pairs, user_pairs, clean["user"])
-    stored = {}
-    for name, df in reports.items():
-        target = f"{out}/reports/{name}"
-        df.write.mode("overwrite").parquet(target)
-        stored[name] = spark.read.parquet(target)
-    return stored
+    def stage(feed: str, path: str) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            raw = select_partitions(spark.read.parquet(path), partitions)
+            stage_clean_table(raw, feed, f"{out}/clean/{feed}")
+            return read_clean_table(spark, f"{out}/clean/{feed}", feed)
+        return run
+
+    clean = _all({feed: stage(feed, path) for feed, path in topics.items()}, parallel)
+    pairs = _all({
+        "geo": lambda: _store(posts_geo_pairs(clean["pin"], clean["geo"]), f"{out}/pairs/posts_geo"),
+        "user": lambda: _store(posts_user_pairs(clean["pin"], clean["user"]),
+                               f"{out}/pairs/posts_user"),
+    }, parallel)
+    reports = reports_from_pairs(pairs["geo"], pairs["user"], clean["user"])
+    stored = _all({name: (lambda name=name, df=df: _store(df, f"{out}/reports/{name}"))
+                   for name, df in reports.items()}, parallel)
+    return {name: stored[name] for name in reports}
 
 
 def report_row_counts(reports: dict[str, DataFrame]) -> DataFrame:
