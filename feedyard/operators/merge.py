@@ -35,7 +35,7 @@ def bucket_of(key: str, buckets: int):
 
 
 def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
-                  order: Sequence[str], buckets: int = 64) -> DataFrame:
+                  order: Sequence[str], buckets: int = 256) -> DataFrame:
     """Merges ``updates`` into the Parquet table at ``table``, keyed by ``key``.
 
     The table is laid out in ``bucket=<b>`` folders by a hash of the key.  Only

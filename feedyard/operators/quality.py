@@ -15,7 +15,8 @@ from feedyard.feeds import FEEDS, Feed
 from feedyard.functions.columns import (
     blank_to_null, parse_count, parse_timestamp, placeholder_to_null,
 )
-from feedyard.sources.streams import decode_envelopes, stream_feed
+from feedyard.functions.wire import parse_stream_envelope, parsed_once
+from feedyard.sources.streams import envelope_reason, stream_feed
 from feedyard.sources.topics import decode_topic
 
 _TOPIC_REASONS = {
@@ -35,18 +36,23 @@ def topic_rejects(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def envelope_rejects(raw: DataFrame) -> DataFrame:
-    """Stream rows whose envelope does not decode into a record of their stream's feed."""
-    parts = []
-    feed_of_row = stream_feed(F.col("stream_name"))
-    for feed in FEEDS.values():
-        mine = raw.where(feed_of_row == F.lit(feed.name))
-        parts.append(decode_envelopes(mine, feed).where(F.col("_reason").isNotNull())
-                     .select(F.lit(feed.name).alias("feed"), "stream_name", "sequence_number",
-                             "arrival_time", "data", F.col("_reason").alias("reason")))
-    unknown = raw.where(feed_of_row.isNull()).select(
-        F.lit(None).cast("string").alias("feed"), "stream_name", "sequence_number",
-        "arrival_time", "data", F.lit("unknown stream").alias("reason"))
-    return reduce(DataFrame.unionByName, parts + [unknown])
+    """Stream rows whose envelope does not decode into a record of their stream's feed.
+
+    One pass: each row is parsed once, with the schema of the feed its stream
+    names, and rows of unknown streams are reported as such.
+    """
+    feed = stream_feed(F.col("stream_name"))
+    parsed = {name: F.when(feed == F.lit(name), parse_stream_envelope(F.col("data"), spec))
+              for name, spec in FEEDS.items()}
+    decoded = parsed_once(raw.withColumn("feed", feed), F.struct(*[
+        c.alias(name) for name, c in parsed.items()]), "_envs")
+    reasons = [F.when(F.col("feed") == F.lit(name),
+                      envelope_reason(F.col(f"_envs.{name}"), spec))
+               for name, spec in FEEDS.items()]
+    reason = F.when(F.col("feed").isNull(), F.lit("unknown stream")).otherwise(F.coalesce(*reasons))
+    return (decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
+                   .select("feed", "stream_name", "sequence_number", "arrival_time", "data",
+                           "reason"))
 
 
 def follower_count_audit(records: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ from feedyard.session import new_run_dir
 from feedyard.sources.delimited import read_delimited, write_delimited
 from feedyard.sources.streams import read_stream_table
 from feedyard.sources.tables import load_table, stream_glob, table_path
-from feedyard.sources.topics import META, read_topic
+from feedyard.sources.topics import (
+    META, read_topic, select_partitions, stage_topic, staged_records,
+)
 from feedyard.streaming import incremental
 from feedyard.streaming import reports as live
 from feedyard.streaming.clean_tables import run_clean_stream
@@ -62,19 +64,34 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 # Reading and cleaning -------------------------------------------------------
 
-def read_pin_topic(spark: SparkSession, tables: str, partitions=None) -> DataFrame:
-    """Landed post records as text fields; non-objects are left out."""
-    return topic_records(spark, tables, "pin", partitions)
+def _read_topic_job(spark: SparkSession, tables: str, feed: str, partitions,
+                    out: str | None) -> DataFrame:
+    path = out or new_run_dir(spark, f"read_{feed}_topic")
+    raw = select_partitions(load_table(spark, tables, TOPIC_TABLES[feed]), partitions)
+    stage_topic(raw, FEEDS[feed], path)
+    return staged_records(spark, path, FEEDS[feed])
 
 
-def read_geo_topic(spark: SparkSession, tables: str, partitions=None) -> DataFrame:
-    """Landed location records as text fields; non-objects are left out."""
-    return topic_records(spark, tables, "geo", partitions)
+def read_pin_topic(spark: SparkSession, tables: str, partitions=None,
+                   out: str | None = None) -> DataFrame:
+    """Landed post records as text fields; rows that are not records are set aside.
+
+    The set-aside rows, with partition, offset and value, stay in the
+    ``_status=not_object`` folder of the staged table.
+    """
+    return _read_topic_job(spark, tables, "pin", partitions, out)
+
+
+def read_geo_topic(spark: SparkSession, tables: str, partitions=None,
+                   out: str | None = None) -> DataFrame:
+    """Landed location records as text fields; rows that are not records are set aside."""
+    return _read_topic_job(spark, tables, "geo", partitions, out)
 
 
-def read_user_topic(spark: SparkSession, tables: str, partitions=None) -> DataFrame:
-    """Landed user records as text fields; non-objects are left out."""
-    return topic_records(spark, tables, "user", partitions)
+def read_user_topic(spark: SparkSession, tables: str, partitions=None,
+                    out: str | None = None) -> DataFrame:
+    """Landed user records as text fields; rows that are not records are set aside."""
+    return _read_topic_job(spark, tables, "user", partitions, out)
 
 
 def clean_pin(spark: SparkSession, tables: str) -> DataFrame:
@@ -269,7 +286,7 @@ def dedupe_topic_deliveries(spark: SparkSession, tables: str, out: str | None =
 
 
 def upsert_latest_posts(spark: SparkSession, tables: str, table: str | None = None,
-                        buckets: int = 16) -> DataFrame:
+                        buckets: int = 256) -> DataFrame:
     """Merges the cleaned post deliveries into a post table keyed by ``ind``."""
     rows = clean_rows(spark, tables, "pin", keep=META)
     path = table or new_run_dir(spark, "upsert_latest_posts")

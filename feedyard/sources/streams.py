@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.feeds import FEEDS, STREAM_SCHEMA, Feed
+from feedyard.feeds import STREAM_SCHEMA, Feed
 from feedyard.functions.columns import is_whole_number
 from feedyard.functions.wire import CORRUPT, parse_stream_envelope, parsed_once
 
@@ -22,6 +22,17 @@ def stream_feed(stream_name: Column) -> Column:
     return F.nullif(F.regexp_extract(stream_name, r"-(pin|geo|user)$", 1), F.lit(""))
 
 
+def envelope_reason(env: Column, feed: Feed) -> Column:
+    """Why a parsed envelope does not give a usable record of ``feed``; NULL if it does."""
+    rec = env["Data"]
+    key = rec[feed.key]
+    return (F.when(env.isNull(), F.lit("empty envelope"))
+             .when(env[CORRUPT].isNotNull(), F.lit("envelope or its Data is not a JSON object"))
+             .when(rec.isNull(), F.lit("no Data record"))
+             .when(key.isNull(), F.lit("missing key"))
+             .when(~is_whole_number(key), F.lit("key is not a whole number")))
+
+
 def decode_envelopes(raw: DataFrame, feed: Feed) -> DataFrame:
     """Adds ``_env`` (parsed envelope), ``_rec`` (its Data) and ``_reason``.
 
@@ -29,17 +40,9 @@ def decode_envelopes(raw: DataFrame, feed: Feed) -> DataFrame:
     cannot be decoded.
     """
     env = parse_stream_envelope(F.col("data"), feed)
-    rec = F.col("_env.Data")
-    key = rec[feed.key]
-    reason = (F.when(F.col("_env").isNull(), F.lit("empty envelope"))
-               .when(F.col(f"_env.{CORRUPT}").isNotNull(),
-                     F.lit("envelope or its Data is not a JSON object"))
-               .when(rec.isNull(), F.lit("no Data record"))
-               .when(key.isNull(), F.lit("missing key"))
-               .when(~is_whole_number(key), F.lit("key is not a whole number")))
     return (parsed_once(raw, env, "_env")
-            .withColumn("_rec", rec)
-            .withColumn("_reason", reason))
+            .withColumn("_rec", F.col("_env.Data"))
+            .withColumn("_reason", envelope_reason(F.col("_env"), feed)))
 
 
 def stream_records(raw: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -73,7 +76,3 @@ def read_feed_stream(spark: SparkSession, path: str, feed: Feed, fmt: str = "par
     return stream_records(mine, feed)
 
 
-def feeds_of(raw: DataFrame):
-    """Yields ``(feed, rows of that feed)`` for a table that may mix streams."""
-    for feed in FEEDS.values():
-        yield feed, raw.where(stream_feed(F.col("stream_name")) == F.lit(feed.name))

@@ -70,6 +70,30 @@ def read_topic(spark: SparkSession, path: str, feed: Feed,
     return topic_records(raw, feed)
 
 
+def stage_topic(raw: DataFrame, feed: Feed, path: str) -> None:
+    """Parses a topic once and writes it by ``_status``: records and set-aside rows.
+
+    ``_status=ok`` and ``_status=bad_key`` hold records (fields as text);
+    ``_status=not_object`` holds the rows that are not records, with their
+    partition, offset, time and raw value.
+    """
+    decoded = decode_topic(raw, feed)
+    aside = F.when(F.col("_status") == "not_object", F.col("value")).alias("value")
+    (decoded.select(*[F.col(c) for c in META], aside, *record_columns(feed), "_status")
+            .write.mode("overwrite").partitionBy("_status").parquet(path))
+
+
+def staged_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The records of a staged topic, fields as text, repeats kept."""
+    return (spark.read.parquet(path).where(F.col("_status") != "not_object")
+                 .select(*META, *feed.fields))
+
+
+def staged_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a staged topic that are not records, with partition and offset."""
+    return spark.read.parquet(path).where(F.col("_status") == "not_object").select(*META, "value")
+
+
 def land_topic(records: DataFrame, root: str, topic: str, partition: Column,
                mode: str = "append") -> str:
     """Writes record texts (column ``value``) as JSON lines per topic partition.

@@ -127,3 +127,17 @@ def test_publish_records_to_files(spark, scratch):
     counts = jobs.publish_records_to_broker(spark, data_dir("sf0.001"), target=scratch + "/b")
     assert {r.destination: r.records for r in counts.collect()} == {
         "feed.pin": 200, "feed.geo": 200, "feed.user": 200}
+
+
+def test_topic_reader_sets_rejects_aside(spark, scratch):
+    from feedyard.sources.topics import staged_rejects
+
+    folder = data_dir("odd")
+    records = jobs.read_user_topic(spark, folder, out=scratch)
+    raw = load_table(spark, folder, "user_topic")
+    aside = staged_rejects(spark, scratch)
+    assert records.count() + aside.count() == raw.count()
+    assert aside.where("value IS NOT NULL AND value LIKE '{%' AND value LIKE '%}'").count() == 0
+    assert aside.where("record_offset IS NULL OR topic_partition IS NULL").count() == 0
+    part = jobs.read_user_topic(spark, folder, partitions=[2], out=scratch + "/p2")
+    assert {r.topic_partition for r in part.collect()} == {2}
