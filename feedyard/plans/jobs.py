@@ -28,6 +28,7 @@ from feedyard.plans import batch, ingest
 from feedyard.plans import reports as R
 from feedyard.session import new_run_dir
 from feedyard.sources.delimited import read_delimited, write_delimited
+from feedyard.sources.jdbc import read_source_table
 from feedyard.sources.streams import read_stream_table
 from feedyard.sources.tables import load_table, stream_glob, table_path
 from feedyard.sources.topics import (
@@ -53,7 +54,18 @@ def _clean3(spark: SparkSession, tables: str):
     return tuple(clean_rows(spark, tables, f) for f in ("pin", "geo", "user"))
 
 
-def _sources(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+def _sources(spark: SparkSession, tables: str, jdbc_url: str | None = None,
+             jdbc_properties: dict[str, str] | None = None,
+             jdbc_partitions: int = 64) -> dict[str, DataFrame]:
+    """The three source tables: Parquet tables in ``tables``, or database tables.
+
+    With ``jdbc_url`` each source is read by ``jdbc_partitions`` parallel range
+    queries on its key instead (tables named as in ``tables``' file names).
+    """
+    if jdbc_url:
+        return {f: read_source_table(spark, jdbc_url, SOURCE_TABLES[f], FEEDS[f],
+                                     partitions=jdbc_partitions, properties=jdbc_properties)
+                for f in FEEDS}
     return {f: load_table(spark, tables, SOURCE_TABLES[f]) for f in FEEDS}
 
 
@@ -311,18 +323,24 @@ def encode_batch_envelopes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_sources_to_topics(spark: SparkSession, tables: str, partitions: int = 6,
-                             prefix: str = "feed", out: str | None = None) -> DataFrame:
+                             prefix: str = "feed", out: str | None = None,
+                             jdbc_url: str | None = None,
+                             jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Publishes every source row and lands it as JSON lines per topic partition."""
     root = out or new_run_dir(spark, "ingest_sources_to_topics")
-    landed = ingest.ingest_to_topics(_sources(spark, tables), root, prefix, partitions)
+    landed = ingest.ingest_to_topics(_sources(spark, tables, jdbc_url, jdbc_properties), root,
+                                     prefix, partitions)
     return ingest.read_landed_records(spark, landed)
 
 
 def ingest_sources_to_streams(spark: SparkSession, tables: str, prefix: str = "feed",
-                              key_column: str | None = None, out: str | None = None) -> DataFrame:
+                              key_column: str | None = None, out: str | None = None,
+                              jdbc_url: str | None = None,
+                              jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Sends every source row as a stream envelope to its feed's stream, read back."""
     target = out or new_run_dir(spark, "ingest_sources_to_streams")
-    ingest.ingest_to_streams(_sources(spark, tables), target, prefix, key_column, fmt="json")
+    ingest.ingest_to_streams(_sources(spark, tables, jdbc_url, jdbc_properties), target, prefix,
+                             key_column, fmt="json")
     sent = spark.read.schema("key string, value string, destination string").json(target)
     feed = F.regexp_extract(F.col("destination"), r"-([a-z]+)$", 1)
     data = F.col("value")
