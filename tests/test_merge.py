@@ -26,6 +26,7 @@ def files(table):
 
 
 def test_latest_per_key_orders_by_time_then_partition_then_offset(spark):
+    # Made-up deliveries for the test.
     t = dt.datetime(2026, 11, 2)
     rows = [(1, t, 0, 5, "a"), (1, t, 1, 2, "b"), (1, t, 1, 2, "b"), (2, t, 0, 1, "c"),
             (2, t + dt.timedelta(seconds=1), 0, 0, "d"), (None, t, 9, 9, "e")]

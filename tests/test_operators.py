@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 @pytest.fixture(scope="module")
 def scores(spark):
+    """Made-up grouped scores with NULL groups and values."""
     rng = random.Random(3)
     rows = [(rng.choice(["a", "b", None]), rng.choice(["x", "y", "z", None]),
              rng.choice([None, 1, 2, 2, 3, 3, 3])) for _ in range(300)]

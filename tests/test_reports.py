@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedyard.plans import reports as R
 
-# ind, category, poster, followers, country, post year, age, join year; None means no row.
+# Made-up rows for the test: ind, category, poster, followers, country, post year, age,
+# join year; "-" means the feed has no row for the key.
 FIXTURE = [
     (1, "art", "ann", 100, "Chile", 2020, 24, 2015),
     (2, "art", "bob", 2000, "Chile", 2020, 25, 2015),

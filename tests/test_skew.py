@@ -11,6 +11,7 @@ HOT = 3000
 
 
 def feeds(spark):
+    """Made-up feeds for the test: key 7 holds half of each feed's rows."""
     posts = spark.range(0, 6000).select(
         F.when(F.col("id") < HOT, F.lit(7)).otherwise(F.col("id") + 100).alias("ind"),
         F.when(F.col("id") % 3 == 0, "art").otherwise("diy").alias("category"),
