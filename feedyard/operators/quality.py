@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedyard.feeds import FEEDS, Feed
@@ -149,3 +149,42 @@ def source_coverage(sources: dict[str, DataFrame], cleaned: dict[str, DataFrame]
     return out.select("feed", "source_rows", "landed_records", "landed_keys",
                       (F.col("source_rows") - F.col("landed_keys")).alias("never_landed"),
                       "unknown_keys", "null_keys")
+
+
+def delivery_lateness(topics: dict[str, DataFrame], block: int = 65536) -> DataFrame:
+    """Per feed and topic partition: deliveries that landed before earlier offsets did.
+
+    A delivery is out of order when a record at a lower offset of the same
+    partition landed later; its lag is the gap to the latest such landing.
+    Copies of one delivery count once.  The running maximum over offsets is
+    computed in two levels (per block of ``block`` offsets, then within a
+    block), so no task holds a whole partition.
+    """
+    rows = reduce(DataFrame.unionByName, [
+        dedupe_delivery_times(df).select(F.lit(name).alias("feed"), "topic_partition",
+                                         "record_offset", "landed_at")
+        for name, df in topics.items()])
+    rows = rows.withColumn("_block", F.floor(F.col("record_offset") / F.lit(block)))
+    part = ["feed", "topic_partition"]
+    blocks = rows.groupBy(*part, "_block").agg(F.max("landed_at").alias("_block_max"))
+    earlier_blocks = Window.partitionBy(*part).orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.max("_block_max").over(earlier_blocks)).drop("_block_max")
+    earlier_rows = Window.partitionBy(*part, "_block").orderBy("record_offset").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prior = F.greatest(F.col("_before"), F.max("landed_at").over(earlier_rows))
+    lag = (F.unix_micros(F.col("_prior")) - F.unix_micros(F.col("landed_at"))) / F.lit(1e6)
+    scored = (rows.join(blocks, [*part, "_block"])
+                  .withColumn("_prior", prior)
+                  .withColumn("_lag", F.when(F.col("landed_at") < F.col("_prior"), lag)))
+    return scored.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("_lag").alias("out_of_order"),
+        F.count(F.when(F.col("_lag") > 60, 1)).alias("late_over_minute"),
+        F.count(F.when(F.col("_lag") > 3600, 1)).alias("late_over_hour"),
+        F.max("_lag").alias("max_lag_seconds"))
+
+
+def dedupe_delivery_times(raw: DataFrame) -> DataFrame:
+    """One row per topic partition and offset with its landing time."""
+    return raw.groupBy("topic_partition", "record_offset").agg(F.max("landed_at").alias("landed_at"))

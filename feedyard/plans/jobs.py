@@ -268,6 +268,16 @@ def source_topic_coverage(spark: SparkSession, tables: str) -> DataFrame:
                                    {f: clean_rows(spark, tables, f) for f in FEEDS})
 
 
+def delivery_lateness_profile(spark: SparkSession, tables: str, block: int = 65536) -> DataFrame:
+    """Per feed and topic partition, deliveries landed before lower offsets, and by how much.
+
+    Shows how far landing times run out of offset order, which sets the
+    watermark and late-data rule of streaming jobs over the topics.
+    """
+    return quality.delivery_lateness(
+        {f: load_table(spark, tables, TOPIC_TABLES[f]) for f in FEEDS}, block)
+
+
 def quarantine_malformed_records(spark: SparkSession, tables: str,
                                  out: str | None = None) -> DataFrame:
     """Writes unreadable or keyless topic records to one quarantine folder per feed."""

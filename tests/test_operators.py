@@ -69,3 +69,35 @@ def test_weighted_median_with_wide_values(spark):
         expanded = sorted(v for gg, v, w in rows if gg == g and v is not None for _ in range(w))
         want = expanded[(len(expanded) + 1) // 2 - 1] if expanded else None
         assert got[g] == want, g
+
+
+def test_delivery_lateness_in_small_blocks_matches_one_pass(spark):
+    """Blocks of 7 offsets give the same answer as one running maximum per partition."""
+    import datetime as dt
+
+    from feedyard.operators.quality import delivery_lateness
+
+    rng = random.Random(5)
+    t0 = dt.datetime(2026, 11, 2)
+    # Made-up deliveries: mostly in order, some landing minutes or hours late, some copies.
+    rows = []
+    for part in range(3):
+        clock = t0
+        for off in range(200):
+            clock += dt.timedelta(seconds=rng.randrange(1, 30))
+            landed = clock - dt.timedelta(seconds=rng.choice([0] * 20 + [90, 4000]))
+            rows.extend([(part, off, landed, "{}")] * rng.choice([1, 1, 2]))
+    df = spark.createDataFrame(rows, "topic_partition int, record_offset long, landed_at timestamp, value string")
+    got = {r.topic_partition: r for r in delivery_lateness({"pin": df}, block=7).collect()}
+    for part in range(3):
+        seen = sorted({(o, t) for p, o, t, _ in rows if p == part})
+        prior, lags = None, []
+        for _, t in seen:
+            if prior is not None and t < prior:
+                lags.append((prior - t).total_seconds())
+            prior = t if prior is None else max(prior, t)
+        r = got[part]
+        assert (r.records, r.out_of_order) == (len(seen), len(lags))
+        assert r.late_over_minute == sum(1 for x in lags if x > 60)
+        assert r.late_over_hour == sum(1 for x in lags if x > 3600)
+        assert r.max_lag_seconds == (max(lags) if lags else None)
