@@ -141,3 +141,11 @@ def test_topic_reader_sets_rejects_aside(spark, scratch):
     assert aside.where("record_offset IS NULL OR topic_partition IS NULL").count() == 0
     part = jobs.read_user_topic(spark, folder, partitions=[2], out=scratch + "/p2")
     assert {r.topic_partition for r in part.collect()} == {2}
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from feedyard.__main__ import job_names, main
+
+    assert "batch_reports_run" in job_names() and "clean_pin" in job_names()
+    main(["users_joined_by_year", data_dir("sf0.001"), "--out", scratch + "/years"])
+    assert spark.read.parquet(scratch + "/years").count() > 0
