@@ -58,3 +58,44 @@ def test_hot_copies_collapse_map_side(spark):
     latest = latest_per_key(rows.withColumn("ind", F.lit(1)), "ind",
                             ["landed_at", "topic_partition", "record_offset"]).collect()
     assert len(latest) == 1 and latest[0].record_offset == 8999
+
+
+def test_joined_table_splits_the_hot_key(spark):
+    """With broadcast off, adaptive execution splits the hot key's join partition."""
+    from feedyard.operators.joins import posts_with_geo
+
+    hot, cold = 2000, 4000
+    key = F.when(F.col("id") < hot, F.lit(7)).otherwise(F.col("id") + 100)
+    pin = spark.range(0, hot + cold).select(
+        key.alias("ind"), F.lit("u").alias("unique_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("title"),
+        F.lit(None).cast("string").alias("description"), (F.col("id") % 50).alias("follower_count"),
+        F.lit("Harbor").alias("poster_name"), F.lit(None).cast("string").alias("tag_list"),
+        F.lit("image").alias("is_image_or_video"), F.lit(None).cast("string").alias("image_src"),
+        F.lit(None).cast("string").alias("save_location"), F.lit("art").alias("category"))
+    geo = spark.range(0, hot + cold).select(
+        key.alias("ind"), F.lit("Chile").alias("country"),
+        F.array(F.lit(1.0), F.lit(2.0)).alias("coordinates"),
+        F.lit(dt.datetime(2020, 5, 1)).cast("timestamp").alias("timestamp"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = posts_with_geo(pin.repartition(8), geo.repartition(8))
+        run = joined._jdf.queryExecution()
+        assert run.toRdd().count() == hot * hot + cold
+        plan = run.executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
