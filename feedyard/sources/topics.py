@@ -24,6 +24,18 @@ from feedyard.functions.wire import is_object, parse_record, parsed_once
 META = ("topic_partition", "record_offset", "landed_at")
 
 
+def kafka_topic_rows(kafka: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source (batch or streaming) in the topic layout.
+
+    ``partition``, ``offset`` and ``timestamp`` become ``topic_partition``,
+    ``record_offset`` and ``landed_at``; the binary ``value`` is decoded as UTF-8.
+    """
+    return kafka.select(F.col("partition").cast("int").alias("topic_partition"),
+                        F.col("offset").cast("bigint").alias("record_offset"),
+                        F.col("timestamp").cast("timestamp").alias("landed_at"),
+                        F.col("value").cast("string").alias("value"))
+
+
 def select_partitions(raw: DataFrame, partitions: Sequence[int] | None,
                       column: str = "topic_partition") -> DataFrame:
     """Keeps the chosen topic partitions; the filter reaches the scan."""

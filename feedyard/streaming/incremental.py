@@ -16,15 +16,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedyard.feeds import TOPIC_SCHEMA
 from feedyard.plans.batch import CLEAN_STATUSES, stage_clean_table
+from feedyard.sources.topics import kafka_topic_rows
 
 
 def load_topic_increment(spark: SparkSession, topic: str, feed: str, table: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Loads the not yet loaded records of one topic and stops."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(topic)
+                         checkpoint: str, max_files_per_trigger: int | None = None,
+                         source_format: str = "parquet",
+                         source_options: dict[str, str] | None = None) -> StreamingQuery:
+    """Loads the not yet loaded records of one topic and stops.
+
+    ``topic`` is a folder (or glob) of topic-layout files; with
+    ``source_format="kafka"`` it is the topic name and ``source_options`` carry
+    the broker settings, and the Kafka rows are mapped to the topic layout.
+    """
+    opts = dict(source_options or {})
+    if source_format == "kafka":
+        reader = spark.readStream.format("kafka").options(**opts).option("subscribe", topic)
+        stream = kafka_topic_rows(reader.load())
+    else:
+        reader = spark.readStream.format(source_format).schema(TOPIC_SCHEMA).options(**opts)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        stream = reader.load(topic)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stage_clean_table(batch, feed, f"{table}/batch_id={batch_id}")

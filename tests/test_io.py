@@ -149,3 +149,16 @@ def test_command_line_runs_a_job(spark, scratch):
     assert "batch_reports_run" in job_names() and "clean_pin" in job_names()
     main(["users_joined_by_year", data_dir("sf0.001"), "--out", scratch + "/years"])
     assert spark.read.parquet(scratch + "/years").count() > 0
+
+
+def test_kafka_rows_map_to_the_topic_layout(spark):
+    from feedyard.sources.topics import kafka_topic_rows, topic_records
+
+    # Made-up rows shaped like Spark's Kafka source.
+    kafka = spark.createDataFrame(
+        [(b"1", b'{"ind": 5, "timestamp": "01/02/2020, 03:04:05", "country": "Chile"}', "feed.geo", 3, 17,
+          dt.datetime(2026, 11, 2), 0),
+         (None, b"<html>502</html>", "feed.geo", 3, 18, dt.datetime(2026, 11, 2), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    rows = topic_records(kafka_topic_rows(kafka), FEEDS["geo"]).collect()
+    assert [(r.topic_partition, r.record_offset, r.ind, r.country) for r in rows] == [(3, 17, "5", "Chile")]
