@@ -56,22 +56,47 @@ def stream_records(raw: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> Da
     return decoded.where(ok).select(*keep, *[F.col(f"_rec.{f}").alias(f) for f in feed.fields])
 
 
+def stream_rows(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Maps a stream connector's columns onto the stream layout.
+
+    ``columns`` maps each of ``sequence_number, stream_name, shard_id,
+    partition_key, arrival_time, data`` to the connector's column name;
+    binary payloads are decoded as UTF-8.  Unmapped layout columns are NULL.
+    """
+    types = dict(STREAM_SCHEMA_TYPES)
+    out = []
+    for name, dtype in types.items():
+        source = columns.get(name)
+        c = F.col(source).cast(dtype) if source else F.lit(None).cast(dtype)
+        out.append(c.alias(name))
+    return df.select(*out)
+
+
+STREAM_SCHEMA_TYPES = (("sequence_number", "string"), ("stream_name", "string"),
+                       ("shard_id", "string"), ("partition_key", "string"),
+                       ("arrival_time", "timestamp"), ("data", "string"))
+
+
 def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
     """Reads a table of stream records as a batch DataFrame."""
     return spark.read.schema(STREAM_SCHEMA).parquet(path)
 
 
-def read_feed_stream(spark: SparkSession, path: str, feed: Feed, fmt: str = "parquet",
-                     options: dict[str, str] | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str | None, feed: Feed, fmt: str = "parquet",
+                     options: dict[str, str] | None = None,
+                     columns: dict[str, str] | None = None) -> DataFrame:
     """Reads one feed's stream records as a streaming DataFrame of text fields.
 
-    ``fmt`` names any streaming source whose rows carry ``stream_name`` and
-    ``data`` (files here; a stream service connector where installed).
+    ``fmt`` names any streaming source: files in the stream layout, or a
+    stream service connector whose column names ``columns`` maps onto the
+    layout (see :func:`stream_rows`).
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt in ("parquet", "json", "orc", "csv"):
         reader = reader.schema(STREAM_SCHEMA)
-    raw = reader.load(path)
+    raw = reader.load(path) if path else reader.load()
+    if columns:
+        raw = stream_rows(raw, columns)
     mine = raw.where(stream_feed(F.col("stream_name")) == F.lit(feed.name))
     return stream_records(mine, feed)
 

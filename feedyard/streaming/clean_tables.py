@@ -16,10 +16,14 @@ from feedyard.operators.cleaning import clean_feed
 from feedyard.sources.streams import read_feed_stream
 
 
-def clean_feed_stream(spark: SparkSession, source: str, feed: str, fmt: str = "parquet",
-                      options: dict[str, str] | None = None) -> DataFrame:
-    """The clean rows of one feed's stream, as a streaming DataFrame."""
-    return clean_feed(read_feed_stream(spark, source, FEEDS[feed], fmt, options), feed)
+def clean_feed_stream(spark: SparkSession, source: str | None, feed: str, fmt: str = "parquet",
+                      options: dict[str, str] | None = None,
+                      columns: dict[str, str] | None = None) -> DataFrame:
+    """The clean rows of one feed's stream, as a streaming DataFrame.
+
+    ``columns`` maps a stream connector's column names onto the stream layout.
+    """
+    return clean_feed(read_feed_stream(spark, source, FEEDS[feed], fmt, options, columns), feed)
 
 
 def write_feed_table(stream: DataFrame, table: str, checkpoint: str, fmt: str = "parquet",
@@ -39,11 +43,12 @@ def write_feed_table(stream: DataFrame, table: str, checkpoint: str, fmt: str =
     return writer.start()
 
 
-def run_clean_stream(spark: SparkSession, source: str, feed: str, table: str, checkpoint: str,
-                     source_format: str = "parquet", source_options: dict[str, str] | None = None,
-                     table_format: str = "parquet") -> StreamingQuery:
+def run_clean_stream(spark: SparkSession, source: str | None, feed: str, table: str,
+                     checkpoint: str, source_format: str = "parquet",
+                     source_options: dict[str, str] | None = None, table_format: str = "parquet",
+                     columns: dict[str, str] | None = None) -> StreamingQuery:
     """Reads, cleans and appends one feed's stream until the available input is done."""
-    query = write_feed_table(clean_feed_stream(spark, source, feed, source_format, source_options),
-                             table, checkpoint, table_format)
+    stream = clean_feed_stream(spark, source, feed, source_format, source_options, columns)
+    query = write_feed_table(stream, table, checkpoint, table_format)
     query.awaitTermination()
     return query

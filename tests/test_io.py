@@ -162,3 +162,18 @@ def test_kafka_rows_map_to_the_topic_layout(spark):
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     rows = topic_records(kafka_topic_rows(kafka), FEEDS["geo"]).collect()
     assert [(r.topic_partition, r.record_offset, r.ind, r.country) for r in rows] == [(3, 17, "5", "Chile")]
+
+
+def test_stream_connector_columns_map_to_the_layout(spark):
+    from feedyard.sources.streams import stream_records, stream_rows
+
+    # Made-up rows shaped like a stream connector's output.
+    raw = spark.createDataFrame(
+        [("feed-user", b'{"StreamName": "x", "Data": {"ind": "9", "age": 41}, "PartitionKey": "k"}',
+          "k", "000123", dt.datetime(2026, 11, 2), "shard-1")],
+        "streamName string, data binary, partitionKey string, sequenceNumber string, approximateArrivalTimestamp timestamp, shardId string")
+    mapped = stream_rows(raw, {"stream_name": "streamName", "data": "data", "partition_key": "partitionKey",
+                               "sequence_number": "sequenceNumber", "arrival_time": "approximateArrivalTimestamp",
+                               "shard_id": "shardId"})
+    rows = stream_records(mapped, FEEDS["user"]).collect()
+    assert [(r.ind, r.age, r.first_name) for r in rows] == [("9", "41", None)]
