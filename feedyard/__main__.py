@@ -3,7 +3,7 @@
     spark-submit --py-files feedyard.zip -m feedyard <job> <tables> [--out PATH] [--show N]
 
 Without ``--out`` the result is shown; with it the result is written there
-as Parquet (overwriting).  Job names are the functions of
+as Parquet (the folder must not exist yet).  Job names are the functions of
 :mod:`feedyard.plans.jobs`, for example ``batch_reports_run``.
 """
 
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"feedyard-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

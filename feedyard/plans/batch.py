@@ -14,8 +14,9 @@
 4. Every report is one aggregation over a stored pair table (or the clean
    user table) and is written to ``reports/<name>/``.
 
-Writes overwrite, so a scheduled rerun over the same topics gives the same
-tables.  Independent writes (the three feeds, the two pair tables, the
+Every run writes into its own new folder and never removes anything, so a
+scheduled rerun over the same topics gives the same tables beside the earlier
+ones.  Independent writes (the three feeds, the two pair tables, the
 reports) are submitted from a few driver threads at once, so small jobs share
 the cluster instead of queueing behind each other.
 """
@@ -36,15 +37,22 @@ from feedyard.sources.topics import META, decode_topic, record_columns, select_p
 CLEAN_STATUSES = ("ok", "bad_key")
 
 
-def stage_clean_table(raw: DataFrame, feed: str, path: str) -> None:
-    """Parses and cleans one topic in a single pass, writing rows by status."""
+def staged_clean_rows(raw: DataFrame, feed: str) -> DataFrame:
+    """Every topic row parsed once and cleaned, with its ``_status``.
+
+    Rows that are not records keep their raw ``value``; records do not carry it.
+    """
     spec = FEEDS[feed]
     decoded = decode_topic(raw, spec).select(
         *META, "value", "_status", *record_columns(spec))
     kept_value = F.when(F.col("_status") != "ok", F.col("value")).alias("value")
-    staged = clean_feed(decoded.withColumn("value", kept_value), spec,
-                        keep=(*META, "value", "_status"))
-    staged.write.mode("overwrite").partitionBy("_status").parquet(path)
+    return clean_feed(decoded.withColumn("value", kept_value), spec,
+                      keep=(*META, "value", "_status"))
+
+
+def stage_clean_table(raw: DataFrame, feed: str, path: str) -> None:
+    """Parses and cleans one topic in a single pass, writing rows by status to a new folder."""
+    staged_clean_rows(raw, feed).write.partitionBy("_status").parquet(path)
 
 
 def read_clean_table(spark: SparkSession, path: str, feed: str,
@@ -64,7 +72,7 @@ def read_set_aside(spark: SparkSession, path: str, feed: str) -> DataFrame:
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -81,8 +89,9 @@ def run_batch(spark: SparkSession, topics: dict[str, str], out: str,
               partitions: Sequence[int] | None = None, parallel: int = 4) -> dict[str, DataFrame]:
     """Runs the whole batch job and returns every report as a stored table.
 
-    ``topics`` maps each feed to its topic table; ``out`` receives ``clean/``,
-    ``pairs/`` and ``reports/``.  ``parallel`` bounds the Spark jobs in flight.
+    ``topics`` maps each feed to its topic table; ``out`` is a new folder that
+    receives ``clean/``, ``pairs/`` and ``reports/``.  ``parallel`` bounds the
+    Spark jobs in flight.
     """
     def stage(feed: str, path: str) -> Callable[[], DataFrame]:
         def run() -> DataFrame:

@@ -60,7 +60,7 @@ def ingest_to_topics(sources: dict[str, DataFrame], root: str, prefix: str = "fe
         received = sent.select("ind", F.explode(batch_envelope_records(F.col("envelope")))
                                .alias("value"))
         landed[feed] = land_topic(received, root, topic_name(prefix, feed),
-                                  F.pmod(F.col("ind"), F.lit(partitions)), mode="overwrite")
+                                  F.pmod(F.col("ind"), F.lit(partitions)), mode="errorifexists")
     return landed
 
 

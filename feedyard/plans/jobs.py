@@ -4,11 +4,14 @@ The folder holds one Parquet table per name (``pin_source``, ``pin_topic``,
 ``pin_stream`` and the same for ``geo`` and ``user``).  Jobs that write tables
 put them in a fresh folder under ``spark.checkpoint.dir`` (see
 :mod:`feedyard.session`) unless an output folder is given, and return what
-they wrote, read back.
+they wrote, read back.  A given output folder must not exist yet: jobs never
+replace data they did not write in the same run.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +73,8 @@ def _sources(spark: SparkSession, tables: str, jdbc_url: str | None = None,
 
 
 def _write_parquet(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Writes ``df`` to the new folder ``path`` and reads it back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -285,7 +289,7 @@ def quarantine_malformed_records(spark: SparkSession, tables: str,
         quality.topic_rejects(load_table(spark, tables, TOPIC_TABLES[f]), FEEDS[f])
         for f in FEEDS])
     path = out or new_run_dir(spark, "quarantine_malformed_records")
-    rejects.write.mode("overwrite").partitionBy("feed").parquet(path)
+    rejects.write.partitionBy("feed").parquet(path)
     return spark.read.parquet(path).select("feed", *META, "value", "reason")
 
 
@@ -302,8 +306,7 @@ def dedupe_topic_deliveries(spark: SparkSession, tables: str, out: str | None =
     """Writes the post topic with one row per partition and offset."""
     raw = load_table(spark, tables, TOPIC_TABLES["pin"])
     path = out or new_run_dir(spark, "dedupe_topic_deliveries")
-    (dedupe_deliveries(raw).write.mode("overwrite").partitionBy("topic_partition")
-                           .parquet(path))
+    dedupe_deliveries(raw).write.partitionBy("topic_partition").parquet(path)
     return spark.read.parquet(path).select(*META, "value")
 
 
@@ -381,16 +384,22 @@ def read_delimited_export(spark: SparkSession, tables: str, sep: str = ",",
     users = load_table(spark, tables, SOURCE_TABLES["user"])
     rendered = users.select(record_struct(users, USER).alias("r")).select("r.*")
     path = out or new_run_dir(spark, "read_delimited_export")
-    write_delimited(rendered, path, sep=sep, mode="overwrite")
+    write_delimited(rendered, path, sep=sep)
     return read_delimited(spark, path, columns=list(USER.fields), sep=sep)
 
 
 # Scheduled batch and streaming ----------------------------------------------
 
 def batch_reports_run(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Runs the scheduled batch job; returns each report's row count."""
+    """Runs the scheduled batch job; returns each report's row count.
+
+    Each run writes into a new ``run=<time>-<id>`` folder under ``out``, so
+    scheduled reruns never replace earlier output.
+    """
     topics = {f: table_path(tables, TOPIC_TABLES[f]) for f in FEEDS}
-    stored = batch.run_batch(spark, topics, out or new_run_dir(spark, "batch_reports_run"))
+    root = out or new_run_dir(spark, "batch_reports_run")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    stored = batch.run_batch(spark, topics, f"{root}/run={stamp}-{uuid.uuid4().hex[:8]}")
     return batch.report_row_counts(stored)
 
 

@@ -83,7 +83,7 @@ def read_topic(spark: SparkSession, path: str, feed: Feed,
 
 
 def stage_topic(raw: DataFrame, feed: Feed, path: str) -> None:
-    """Parses a topic once and writes it by ``_status``: records and set-aside rows.
+    """Parses a topic once and writes it, by ``_status``, to the new folder ``path``.
 
     ``_status=ok`` and ``_status=bad_key`` hold records (fields as text);
     ``_status=not_object`` holds the rows that are not records, with their
@@ -92,7 +92,7 @@ def stage_topic(raw: DataFrame, feed: Feed, path: str) -> None:
     decoded = decode_topic(raw, feed)
     aside = F.when(F.col("_status") == "not_object", F.col("value")).alias("value")
     (decoded.select(*[F.col(c) for c in META], aside, *record_columns(feed), "_status")
-            .write.mode("overwrite").partitionBy("_status").parquet(path))
+            .write.partitionBy("_status").parquet(path))
 
 
 def staged_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:

@@ -1,11 +1,12 @@
 """Incremental loading of landed topics into the clean tables.
 
-Each feed's topic is read as a file stream, so every run picks up only files
-not yet loaded (progress in the checkpoint).  Every micro-batch is parsed once
-and written by :func:`~feedyard.plans.batch.stage_clean_table` into its own
-``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding rows.  Records that are not JSON
-objects land in the ``_status=not_object`` folders, set aside and not fatal.
+Each feed's topic is read as a stream (new files of a landed topic folder, or
+new records of a Kafka topic), so every run picks up only records not yet
+loaded; progress lives in the checkpoint.  Every record is parsed once and
+cleaned as in batch, and rows are appended to the clean table by ``_status``
+through the file sink, whose log makes each micro-batch count exactly once
+even when it is replayed after a failure.  Rows that are not records land in
+the ``_status=not_object`` folder: set aside, never fatal.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedyard.feeds import TOPIC_SCHEMA
-from feedyard.plans.batch import CLEAN_STATUSES, stage_clean_table
+from feedyard.plans.batch import CLEAN_STATUSES, staged_clean_rows
 from feedyard.sources.topics import kafka_topic_rows
 
 
@@ -38,13 +39,10 @@ def load_topic_increment(spark: SparkSession, topic: str, feed: str, table: str,
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         stream = reader.load(topic)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stage_clean_table(batch, feed, f"{table}/batch_id={batch_id}")
-
-    query = (stream.writeStream.foreachBatch(write_batch)
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
+    query = (staged_clean_rows(stream, feed).writeStream.format("parquet")
+             .outputMode("append").partitionBy("_status")
+             .option("path", table).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 

@@ -10,18 +10,21 @@ with distinct (key, value) pairs, not with deliveries.
 
 ``users joined by year`` is a streaming aggregation in update mode.
 
-Both write each micro-batch's output to its own ``batch_id=<n>`` folder with
-overwrite, so a replayed batch replaces its own output; the checkpoint holds
+Both write each micro-batch's output to a new ``batch_id=<n>/attempt=<id>``
+folder and never remove anything.  A batch replayed after a failure writes a
+second attempt with the same rows; readers count one attempt per batch (the
+fullest, so a half-written attempt is never preferred).  The checkpoint holds
 the state and the progress.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -78,7 +81,7 @@ def category_count_changes(pin: DataFrame, geo: DataFrame) -> DataFrame:
 def _write_batches(stream: DataFrame, out: str, checkpoint: str, output_mode: str,
                    prepare) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prepare(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        prepare(batch).write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
                    .option("checkpointLocation", checkpoint)
@@ -101,9 +104,18 @@ def run_category_counts_by_country(spark: SparkSession, pin_source: str, geo_sou
     return _write_batches(changes, out, checkpoint, "append", fold)
 
 
+def one_attempt_per_batch(written: DataFrame) -> DataFrame:
+    """Rows of a single attempt per batch: the one with most rows, then the first id."""
+    sizes = written.groupBy("batch_id", "attempt").agg(F.count(F.lit(1)).alias("_rows"))
+    best = Window.partitionBy("batch_id").orderBy(F.col("_rows").desc(), F.col("attempt").asc())
+    chosen = (sizes.withColumn("_pick", F.row_number().over(best))
+                   .where(F.col("_pick") == 1).select("batch_id", "attempt"))
+    return written.join(chosen, ["batch_id", "attempt"], "left_semi")
+
+
 def current_category_counts(spark: SparkSession, out: str) -> DataFrame:
     """The report as of the last processed batch."""
-    return (spark.read.parquet(out).groupBy("country", "category")
+    return (one_attempt_per_batch(spark.read.parquet(out)).groupBy("country", "category")
                  .agg(F.sum("category_count").cast("bigint").alias("category_count"))
                  .orderBy(F.col("country").asc_nulls_first(), F.col("category").asc_nulls_first()))
 

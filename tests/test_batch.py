@@ -16,12 +16,12 @@ def multiset(df):
 def test_batch_reports_equal_standalone_queries_and_rerun(spark, scratch):
     folder = data_dir("odd")
     topics = {f: table_path(folder, TOPIC_TABLES[f]) for f in FEEDS}
-    stored = batch.run_batch(spark, topics, scratch)
+    stored = batch.run_batch(spark, topics, scratch + "/first")
     assert tuple(stored) == REPORTS
     first = {name: multiset(df) for name, df in stored.items()}
     for name in REPORTS:
         assert first[name] == multiset(getattr(jobs, name)(spark, folder)), name
-    again = batch.run_batch(spark, topics, scratch)
+    again = batch.run_batch(spark, topics, scratch + "/second")
     assert {name: multiset(df) for name, df in again.items()} == first
     counts = {r.report: r.row_count for r in batch.report_row_counts(again).collect()}
     assert counts == {name: len(rows) for name, rows in first.items()}
@@ -30,10 +30,10 @@ def test_batch_reports_equal_standalone_queries_and_rerun(spark, scratch):
 def test_batch_sets_aside_unreadable_records(spark, scratch):
     folder = data_dir("odd")
     topics = {f: table_path(folder, TOPIC_TABLES[f]) for f in FEEDS}
-    batch.run_batch(spark, topics, scratch)
-    aside = sum(batch.read_set_aside(spark, f"{scratch}/clean/{f}", f).count() for f in FEEDS)
+    batch.run_batch(spark, topics, scratch + "/run")
+    aside = sum(batch.read_set_aside(spark, f"{scratch}/run/clean/{f}", f).count() for f in FEEDS)
     quarantined = jobs.quarantine_malformed_records(spark, folder, out=scratch + "/q").count()
     assert aside == quarantined > 0
     for f in FEEDS:
-        clean = batch.read_clean_table(spark, f"{scratch}/clean/{f}", f)
+        clean = batch.read_clean_table(spark, f"{scratch}/run/clean/{f}", f)
         assert multiset(clean) == multiset(jobs.clean_rows(spark, folder, f))

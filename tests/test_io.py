@@ -107,7 +107,7 @@ def test_delimited_round_trip_keeps_awkward_text(spark, scratch):
 
 def test_read_delimited_export_matches_source(spark, scratch):
     folder = data_dir("odd")
-    got = {r.ind: r for r in jobs.read_delimited_export(spark, folder, out=scratch).collect()}
+    got = {r.ind: r for r in jobs.read_delimited_export(spark, folder, out=scratch + "/csv").collect()}
     want = expected_records(spark, folder, "user")
     assert len(got) == len(want)
     for key, rec in want.items():
@@ -133,9 +133,9 @@ def test_topic_reader_sets_rejects_aside(spark, scratch):
     from feedyard.sources.topics import staged_rejects
 
     folder = data_dir("odd")
-    records = jobs.read_user_topic(spark, folder, out=scratch)
+    records = jobs.read_user_topic(spark, folder, out=scratch + "/all")
     raw = load_table(spark, folder, "user_topic")
-    aside = staged_rejects(spark, scratch)
+    aside = staged_rejects(spark, scratch + "/all")
     assert records.count() + aside.count() == raw.count()
     assert aside.where("value IS NOT NULL AND value LIKE '{%' AND value LIKE '%}'").count() == 0
     assert aside.where("record_offset IS NULL OR topic_partition IS NULL").count() == 0

@@ -119,3 +119,16 @@ def test_live_users_joined_by_year(spark, scratch):
     want = R.users_joined_by_year(users)
     assert multiset(got) == multiset(want)
     assert sum(r.number_users_joined for r in got.collect()) == users.where(F.col("ind").isNotNull()).count()
+
+
+def test_replayed_live_batch_counts_once(spark, scratch):
+    """A second, identical attempt of a batch and a half-written one do not change the report."""
+    out = f"{scratch}/changes"
+    rows = [("Chile", "art", 3), ("Chile", None, 0), ("Kenya", "diy", 2)]
+    df = spark.createDataFrame(rows, "country string, category string, category_count long")
+    df.write.parquet(f"{out}/batch_id=0/attempt=b")
+    df.write.parquet(f"{out}/batch_id=0/attempt=a")
+    df.limit(1).write.parquet(f"{out}/batch_id=0/attempt=0")
+    df.where("country = 'Kenya'").write.parquet(f"{out}/batch_id=1/attempt=c")
+    got = sorted(map(tuple, live.current_category_counts(spark, out).collect()), key=str)
+    assert got == sorted([("Chile", "art", 3), ("Chile", None, 0), ("Kenya", "diy", 4)], key=str)
