@@ -85,17 +85,19 @@ def _all(tasks: dict[str, Callable[[], object]], parallel: int) -> dict[str, obj
         return {name: f.result() for name, f in futures.items()}
 
 
-def run_batch(spark: SparkSession, topics: dict[str, str], out: str,
+def run_batch(spark: SparkSession, topics: dict[str, str | DataFrame], out: str,
               partitions: Sequence[int] | None = None, parallel: int = 4) -> dict[str, DataFrame]:
     """Runs the whole batch job and returns every report as a stored table.
 
-    ``topics`` maps each feed to its topic table; ``out`` is a new folder that
-    receives ``clean/``, ``pairs/`` and ``reports/``.  ``parallel`` bounds the
-    Spark jobs in flight.
+    ``topics`` maps each feed to its topic table, given as a path or as rows in
+    the topic layout (for example :func:`~feedyard.sources.topics.landed_topic_rows`);
+    ``out`` is a new folder that receives ``clean/``, ``pairs/`` and
+    ``reports/``.  ``parallel`` bounds the Spark jobs in flight.
     """
-    def stage(feed: str, path: str) -> Callable[[], DataFrame]:
+    def stage(feed: str, source: str | DataFrame) -> Callable[[], DataFrame]:
         def run() -> DataFrame:
-            raw = select_partitions(spark.read.parquet(path), partitions)
+            rows = spark.read.parquet(source) if isinstance(source, str) else source
+            raw = select_partitions(rows, partitions)
             stage_clean_table(raw, feed, f"{out}/clean/{feed}")
             return read_clean_table(spark, f"{out}/clean/{feed}", feed)
         return run

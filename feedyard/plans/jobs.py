@@ -35,7 +35,7 @@ from feedyard.sources.jdbc import read_source_table
 from feedyard.sources.streams import read_stream_table
 from feedyard.sources.tables import load_table, stream_glob, table_path
 from feedyard.sources.topics import (
-    META, read_topic, select_partitions, stage_topic, staged_records,
+    META, landed_topic_rows, read_topic, select_partitions, stage_topic, staged_records,
 )
 from feedyard.streaming import incremental
 from feedyard.streaming import reports as live
@@ -390,16 +390,26 @@ def read_delimited_export(spark: SparkSession, tables: str, sep: str = ",",
 
 # Scheduled batch and streaming ----------------------------------------------
 
-def batch_reports_run(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def batch_reports_run(spark: SparkSession, tables: str, out: str | None = None,
+                      landed_root: str | None = None, prefix: str = "feed",
+                      partitions=None) -> DataFrame:
     """Runs the scheduled batch job; returns each report's row count.
 
-    Each run writes into a new ``run=<time>-<id>`` folder under ``out``, so
-    scheduled reruns never replace earlier output.
+    Reads the topic tables in ``tables``, or with ``landed_root`` the JSON lines
+    landed under ``<landed_root>/topics/<prefix>.<feed>/partition=<n>/``;
+    ``partitions=[0]`` limits the run to those topic partitions.  Each run
+    writes into a new ``run=<time>-<id>`` folder under ``out``, so scheduled
+    reruns never replace earlier output.
     """
-    topics = {f: table_path(tables, TOPIC_TABLES[f]) for f in FEEDS}
+    if landed_root:
+        topics = {f: landed_topic_rows(spark, landed_root, ingest.topic_name(prefix, f))
+                  for f in FEEDS}
+    else:
+        topics = {f: table_path(tables, TOPIC_TABLES[f]) for f in FEEDS}
     root = out or new_run_dir(spark, "batch_reports_run")
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    stored = batch.run_batch(spark, topics, f"{root}/run={stamp}-{uuid.uuid4().hex[:8]}")
+    stored = batch.run_batch(spark, topics, f"{root}/run={stamp}-{uuid.uuid4().hex[:8]}",
+                             partitions=partitions)
     return batch.report_row_counts(stored)
 
 

@@ -119,6 +119,18 @@ def land_topic(records: DataFrame, root: str, topic: str, partition: Column,
     return path
 
 
+def landed_topic_rows(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """Landed JSON lines of ``topics/<topic>/partition=<n>/`` in the topic layout.
+
+    Landed files keep the partition but not the offset or landing time, which
+    are NULL here.
+    """
+    raw = spark.read.text(f"{root.rstrip('/')}/topics/{topic}")
+    return raw.select(F.col("partition").cast("int").alias("topic_partition"),
+                      F.lit(None).cast("bigint").alias("record_offset"),
+                      F.lit(None).cast("timestamp").alias("landed_at"), "value")
+
+
 def read_landed_topic(spark: SparkSession, root: str, topic: str, feed: Feed,
                       partitions: Sequence[int] | None = None) -> DataFrame:
     """Reads landed JSON lines of a topic; ``partitions=[0]`` reads only partition 0.

@@ -37,3 +37,23 @@ def test_batch_sets_aside_unreadable_records(spark, scratch):
     for f in FEEDS:
         clean = batch.read_clean_table(spark, f"{scratch}/run/clean/{f}", f)
         assert multiset(clean) == multiset(jobs.clean_rows(spark, folder, f))
+
+
+def test_batch_over_landed_topic_files(spark, scratch):
+    """Sources landed as JSON lines per partition give the same reports as their clean rows."""
+    from feedyard.operators.cleaning import clean_feed
+    from feedyard.plans import reports as R
+    from feedyard.sources.topics import read_landed_topic
+
+    folder = data_dir("sf0.001")
+    jobs.ingest_sources_to_topics(spark, folder, partitions=3, out=scratch + "/landing").count()
+    counts = {r.report: r.row_count for r in jobs.batch_reports_run(
+        spark, folder, out=scratch + "/out", landed_root=scratch + "/landing").collect()}
+    clean = {f: clean_feed(read_landed_topic(spark, scratch + "/landing", f"feed.{f}", FEEDS[f]), f)
+             for f in FEEDS}
+    want = R.all_reports(clean["pin"], clean["geo"], clean["user"])
+    assert counts == {name: df.count() for name, df in want.items()}
+    only0 = {r.report: r.row_count for r in jobs.batch_reports_run(
+        spark, folder, out=scratch + "/out0", landed_root=scratch + "/landing",
+        partitions=[0]).collect()}
+    assert only0["users_joined_by_year"] <= counts["users_joined_by_year"]
