@@ -30,31 +30,40 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(key: str, buckets):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets) if isinstance(buckets, int) else buckets) \
+        .cast("int")
 
 
 def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
-                  order: Sequence[str], buckets: int = 256) -> DataFrame:
+                  order: Sequence[str], buckets: int = 64) -> DataFrame:
     """Merges ``updates`` into the Parquet table at ``table``, keyed by ``key``.
 
-    The table is laid out in ``bucket=<b>`` folders by a hash of the key.  Only
+    The table is laid out in ``bucket=<b>`` folders by a hash of the key; the
+    bucket count is chosen when the table is created (``buckets``) and kept in
+    its ``_buckets`` column, so every later merge hashes the same way.  Only
     buckets that receive updates are read, merged (latest row per key in
     ``order`` wins) and rewritten with dynamic partition overwrite; the others
     are untouched.  The merged buckets are checkpointed first, so the rewrite
     never reads the files it replaces.  Rerunning with the same updates leaves
     the table unchanged.  Returns the table as it is after the merge.
     """
-    latest = latest_per_key(updates, key, order).withColumn("bucket", bucket_of(key, buckets))
     try:
         current = spark.read.parquet(table)
+        stored = current.select("_buckets").limit(1).collect()
+        count = stored[0][0] if stored else buckets
+    except AnalysisException:
+        current, count = None, buckets
+    latest = (latest_per_key(updates, key, order)
+              .withColumn("_buckets", F.lit(count)).withColumn("bucket", bucket_of(key, count)))
+    if current is not None:
         touched = latest.select("bucket").distinct()
         existing = current.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = latest_per_key(existing.unionByName(latest).drop("bucket"), key, order) \
-            .withColumn("bucket", bucket_of(key, buckets))
-    except AnalysisException:
+        merged = (latest_per_key(existing.unionByName(latest).drop("bucket"), key, order)
+                  .withColumn("bucket", bucket_of(key, count)))
+    else:
         merged = latest
     merged = merged.repartition("bucket").checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(table))
-    return spark.read.parquet(table).drop("bucket")
+    return spark.read.parquet(table).drop("bucket", "_buckets")

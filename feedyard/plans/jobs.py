@@ -311,8 +311,12 @@ def dedupe_topic_deliveries(spark: SparkSession, tables: str, out: str | None =
 
 
 def upsert_latest_posts(spark: SparkSession, tables: str, table: str | None = None,
-                        buckets: int = 256) -> DataFrame:
-    """Merges the cleaned post deliveries into a post table keyed by ``ind``."""
+                        buckets: int = 64) -> DataFrame:
+    """Merges the cleaned post deliveries into a post table keyed by ``ind``.
+
+    ``buckets`` sets the rewrite granularity when the table is created (size
+    it so a bucket holds a few hundred megabytes); later merges keep it.
+    """
     rows = clean_rows(spark, tables, "pin", keep=META)
     path = table or new_run_dir(spark, "upsert_latest_posts")
     merged = upsert_latest(spark, path, rows, "ind",

@@ -44,12 +44,15 @@ def test_upsert_in_two_batches_equals_one_merge(spark, scratch):
     table = f"{scratch}/twice"
     upsert_latest(spark, table, early, "ind", ORDER, buckets=8)
     upsert_latest(spark, table, late, "ind", ORDER, buckets=8)
-    assert multiset(spark.read.parquet(table).drop("bucket")) == once
+    assert multiset(spark.read.parquet(table).drop("bucket", "_buckets")) == once
     # Re-merging old deliveries changes nothing.
     before = multiset(spark.read.parquet(table))
     upsert_latest(spark, table, early, "ind", ORDER, buckets=8)
     assert multiset(spark.read.parquet(table)) == before
     assert len(once) == rows.where(F.col("ind").isNotNull()).select("ind").distinct().count()
+    # A later merge keeps the table's bucket count even when asked for another.
+    upsert_latest(spark, table, late, "ind", ORDER, buckets=3)
+    assert multiset(spark.read.parquet(table)) == before
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, scratch):
