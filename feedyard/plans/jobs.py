@@ -384,7 +384,11 @@ def publish_records_to_broker(spark: SparkSession, tables: str, target: str | No
 
 def read_delimited_export(spark: SparkSession, tables: str, sep: str = ",",
                           out: str | None = None) -> DataFrame:
-    """Exports the source user table as delimited text and reads it back as text."""
+    """Exports the source user table as delimited text and reads it back as text.
+
+    Values keep separators, quotes, outer blanks and Unicode; delimited text
+    has no separate mark for an empty string, so ``""`` comes back as NULL.
+    """
     users = load_table(spark, tables, SOURCE_TABLES["user"])
     rendered = users.select(record_struct(users, USER).alias("r")).select("r.*")
     path = out or new_run_dir(spark, "read_delimited_export")
