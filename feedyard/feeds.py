@@ -7,7 +7,7 @@ order on the wire), the cleaners (placeholders) and the data-quality checks
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -19,11 +19,23 @@ class Feed:
     key: str
     placeholders: dict[str, str] = field(default_factory=dict)
     clean_columns: tuple[str, ...] = ()
+    derived: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def text_schema(self) -> T.StructType:
         """Every wire field as nullable text: numbers keep their written form."""
         return T.StructType([T.StructField(f, T.StringType(), True) for f in self.fields])
 
+    def fields_for(self, columns) -> tuple[str, ...]:
+        """The wire fields that clean ``columns`` are made from, plus the key, in wire order."""
+        need = {self.key}
+        for c in columns:
+            need.update(self.derived.get(c, (c,)))
+        return tuple(f for f in self.fields if f in need)
+
+    def narrowed(self, fields) -> "Feed":
+        """This feed reading only ``fields``; parsing skips the others."""
+        return replace(self, fields=tuple(f for f in self.fields if f in set(fields)))
+
 
 # Texts the producer writes in place of a missing value, per post column.
 PIN_PLACEHOLDERS = {
@@ -42,6 +54,7 @@ PIN = Feed(
     ),
     key="index",
     placeholders=PIN_PLACEHOLDERS,
+    derived={"ind": ("index",)},
     clean_columns=(
         "ind", "unique_id", "title", "description", "follower_count", "poster_name",
         "tag_list", "is_image_or_video", "image_src", "save_location", "category",
@@ -53,6 +66,7 @@ GEO = Feed(
     fields=("ind", "timestamp", "latitude", "longitude", "country"),
     key="ind",
     clean_columns=("ind", "country", "coordinates", "timestamp"),
+    derived={"coordinates": ("latitude", "longitude")},
 )
 
 USER = Feed(
@@ -60,6 +74,7 @@ USER = Feed(
     fields=("ind", "first_name", "last_name", "age", "date_joined"),
     key="ind",
     clean_columns=("ind", "user_name", "age", "date_joined"),
+    derived={"user_name": ("first_name", "last_name")},
 )
 
 FEEDS: dict[str, Feed] = {f.name: f for f in (PIN, GEO, USER)}

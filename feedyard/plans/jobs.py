@@ -44,17 +44,31 @@ from feedyard.streaming.clean_tables import run_clean_stream
 
 # Inputs ----------------------------------------------------------------------
 
-def topic_records(spark: SparkSession, tables: str, feed: str, partitions=None) -> DataFrame:
-    return read_topic(spark, table_path(tables, TOPIC_TABLES[feed]), FEEDS[feed], partitions)
+def topic_records(spark: SparkSession, tables: str, feed: str, partitions=None,
+                  fields=None) -> DataFrame:
+    """A feed's landed records as text fields (only ``fields`` parsed, if given)."""
+    return read_topic(spark, table_path(tables, TOPIC_TABLES[feed]), FEEDS[feed], partitions,
+                      fields)
 
 
-def clean_rows(spark: SparkSession, tables: str, feed: str, keep=()) -> DataFrame:
-    """The clean rows of a feed's landed topic, all partitions, repeats kept."""
-    return clean_feed(topic_records(spark, tables, feed), feed, keep)
+def clean_rows(spark: SparkSession, tables: str, feed: str, keep=(), columns=None) -> DataFrame:
+    """The clean rows of a feed's landed topic, all partitions, repeats kept.
+
+    With ``columns`` only those clean columns are returned, and only the wire
+    fields they are made from are parsed.
+    """
+    if not columns:
+        return clean_feed(topic_records(spark, tables, feed), feed, keep)
+    fields = FEEDS[feed].fields_for(columns)
+    clean = clean_feed(topic_records(spark, tables, feed, fields=fields), feed, keep)
+    return clean.select(*keep, *columns)
 
 
-def _clean3(spark: SparkSession, tables: str):
-    return tuple(clean_rows(spark, tables, f) for f in ("pin", "geo", "user"))
+def _clean3(spark: SparkSession, tables: str, pin=None, geo=None, user=None):
+    """Clean posts, locations and users, each limited to the given columns."""
+    return (clean_rows(spark, tables, "pin", columns=pin),
+            clean_rows(spark, tables, "geo", columns=geo),
+            clean_rows(spark, tables, "user", columns=user))
 
 
 def _sources(spark: SparkSession, tables: str, jdbc_url: str | None = None,
@@ -154,7 +168,8 @@ def posts_enriched(spark: SparkSession, tables: str, out: str | None = None) ->
 # Reports ---------------------------------------------------------------------
 
 def category_counts_by_country(spark: SparkSession, tables: str) -> DataFrame:
-    pin, geo, _ = _clean3(spark, tables)
+    pin, geo, _ = _clean3(spark, tables, pin=["ind", "category"],
+                          geo=["ind", "country"])
     return R.category_counts_by_country(pin, geo)
 
 
@@ -167,7 +182,8 @@ def top_category_by_country(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def category_counts_by_year(spark: SparkSession, tables: str) -> DataFrame:
-    pin, geo, _ = _clean3(spark, tables)
+    pin, geo, _ = _clean3(spark, tables, pin=["ind", "category"],
+                          geo=["ind", "timestamp"])
     return R.category_counts_by_year(pin, geo)
 
 
@@ -176,7 +192,8 @@ def top_category_by_year(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def poster_followers_by_country(spark: SparkSession, tables: str) -> DataFrame:
-    pin, geo, _ = _clean3(spark, tables)
+    pin, geo, _ = _clean3(spark, tables, pin=["ind", "poster_name", "follower_count"],
+                          geo=["ind", "country"])
     return R.poster_followers_by_country(pin, geo)
 
 
@@ -193,7 +210,7 @@ def top_k_posters_by_followers(spark: SparkSession, tables: str, k: int = 10) ->
 
 
 def category_counts_by_age_group(spark: SparkSession, tables: str) -> DataFrame:
-    pin, _, user = _clean3(spark, tables)
+    pin, _, user = _clean3(spark, tables, pin=["ind", "category"], user=["ind", "age"])
     return R.category_counts_by_age_group(pin, user)
 
 
@@ -202,17 +219,20 @@ def top_category_by_age_group(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def median_followers_by_age_group(spark: SparkSession, tables: str) -> DataFrame:
-    pin, _, user = _clean3(spark, tables)
+    pin, _, user = _clean3(spark, tables, pin=["ind", "follower_count"],
+                           user=["ind", "age", "date_joined"])
     return R.median_followers_by_age_group(pin, user)
 
 
 def median_followers_by_join_year(spark: SparkSession, tables: str) -> DataFrame:
-    pin, _, user = _clean3(spark, tables)
+    pin, _, user = _clean3(spark, tables, pin=["ind", "follower_count"],
+                           user=["ind", "age", "date_joined"])
     return R.median_followers_by_join_year(pin, user)
 
 
 def median_followers_by_age_group_and_join_year(spark: SparkSession, tables: str) -> DataFrame:
-    pin, _, user = _clean3(spark, tables)
+    pin, _, user = _clean3(spark, tables, pin=["ind", "follower_count"],
+                           user=["ind", "age", "date_joined"])
     return R.median_followers_by_age_group_and_join_year(pin, user)
 
 
@@ -233,7 +253,8 @@ def median_followers_by_age_group_and_join_year_exact(spark: SparkSession,
 
 
 def users_joined_by_year(spark: SparkSession, tables: str) -> DataFrame:
-    return R.users_joined_by_year(clean_rows(spark, tables, "user"))
+    users = clean_rows(spark, tables, "user", columns=["ind", "date_joined"])
+    return R.users_joined_by_year(users)
 
 
 # Data quality ----------------------------------------------------------------
@@ -252,24 +273,26 @@ def timestamp_parse_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def feed_join_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Post keys without a location or user record."""
-    return quality.join_gaps(*_clean3(spark, tables))
+    return quality.join_gaps(*_clean3(spark, tables, ["ind"], ["ind"], ["ind"]))
 
 
 def join_fanout_per_key(spark: SparkSession, tables: str) -> DataFrame:
     """Rows each repeated key adds to the post-location and post-user joins."""
-    return quality.join_fanout(*_clean3(spark, tables))
+    return quality.join_fanout(*_clean3(spark, tables, ["ind"], ["ind"], ["ind"]))
 
 
 def repeated_keys_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Keys sent or delivered more than once, per feed."""
     keep = ("topic_partition", "record_offset")
-    return quality.repeated_keys({f: clean_rows(spark, tables, f, keep) for f in FEEDS})
+    return quality.repeated_keys({f: clean_rows(spark, tables, f, keep, columns=["ind"])
+                                  for f in FEEDS})
 
 
 def source_topic_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per feed, how much of the source landed and which landed keys are unknown."""
     return quality.source_coverage(_sources(spark, tables),
-                                   {f: clean_rows(spark, tables, f) for f in FEEDS})
+                                   {f: clean_rows(spark, tables, f, columns=["ind"])
+                                    for f in FEEDS})
 
 
 def delivery_lateness_profile(spark: SparkSession, tables: str, block: int = 65536) -> DataFrame:

@@ -44,13 +44,16 @@ def select_partitions(raw: DataFrame, partitions: Sequence[int] | None,
     return raw.where(F.col(column).isin(list(partitions)))
 
 
-def decode_topic(raw: DataFrame, feed: Feed, value: str = "value") -> DataFrame:
+def decode_topic(raw: DataFrame, feed: Feed, value: str = "value",
+                 fields: Sequence[str] | None = None) -> DataFrame:
     """Adds ``_rec`` (the parsed record) and ``_status`` to raw topic rows.
 
     ``_status`` is ``ok``, ``bad_key`` (a JSON object whose key is absent, null
-    or not a whole number) or ``not_object``.
+    or not a whole number) or ``not_object``.  With ``fields`` only those
+    fields (and the key) are built; the whole text is still checked.
     """
-    parsed = parsed_once(raw, parse_record(F.col(value), feed), "_rec")
+    spec = feed.narrowed(fields + (feed.key,)) if fields else feed
+    parsed = parsed_once(raw, parse_record(F.col(value), spec), "_rec")
     return parsed.withColumn("_status", record_status(F.col("_rec"), feed))
 
 
@@ -61,25 +64,36 @@ def record_status(rec: Column, feed: Feed) -> Column:
              .otherwise(F.lit("ok")))
 
 
-def record_columns(feed: Feed, source: str = "_rec") -> list[Column]:
-    return [F.col(f"{source}.{f}").alias(f) for f in feed.fields]
+def record_columns(feed: Feed, source: str = "_rec",
+                   fields: Sequence[str] | None = None) -> list[Column]:
+    """Every wire field of ``feed`` from the parsed struct; unparsed fields are NULL."""
+    present = set(fields or feed.fields) | {feed.key}
+    return [(F.col(f"{source}.{f}") if f in present else F.lit(None).cast("string")).alias(f)
+            for f in feed.fields]
 
 
-def topic_records(raw: DataFrame, feed: Feed, keep: Sequence[str] = META) -> DataFrame:
+def topic_records(raw: DataFrame, feed: Feed, keep: Sequence[str] = META,
+                  fields: Sequence[str] | None = None) -> DataFrame:
     """One row per topic row whose value is a JSON object, fields as text.
 
     Every delivery is kept, repeats included; ``keep`` columns are copied.
+    With ``fields`` only those fields are parsed and the others are NULL.
     """
-    decoded = decode_topic(raw, feed)
+    fields = tuple(fields) if fields else None
+    decoded = decode_topic(raw, feed, fields=fields)
     return (decoded.where(F.col("_status") != "not_object")
-                   .select(*[F.col(c) for c in keep], *record_columns(feed)))
+                   .select(*[F.col(c) for c in keep], *record_columns(feed, fields=fields)))
 
 
 def read_topic(spark: SparkSession, path: str, feed: Feed,
-               partitions: Sequence[int] | None = None) -> DataFrame:
-    """Reads a topic table into the feed's text fields plus partition, offset and time."""
+               partitions: Sequence[int] | None = None,
+               fields: Sequence[str] | None = None) -> DataFrame:
+    """Reads a topic table into the feed's text fields plus partition, offset and time.
+
+    ``fields`` limits parsing to the fields a job uses; the others come back NULL.
+    """
     raw = select_partitions(spark.read.parquet(path), partitions)
-    return topic_records(raw, feed)
+    return topic_records(raw, feed, fields=fields)
 
 
 def stage_topic(raw: DataFrame, feed: Feed, path: str) -> None:
