@@ -39,12 +39,40 @@ def slice_rows(df: DataFrame, order: Sequence[Column], offset: int, n: int,
     """Rows at positions ``offset .. offset+n-1`` (from 0) in ``order``, numbered.
 
     Each task keeps only its first ``offset + n`` rows before they are merged,
-    which suits the producer's small offsets; bulk reads use range scans.
+    which suits small offsets; :func:`slice_by_key` handles large ones.
     """
     part = df.orderBy(*order).offset(offset).limit(n)
     return numbered(part, order, name, start=offset).withColumn(name, F.col(name).cast("bigint"))
 
 
+def slice_by_key(df: DataFrame, key: str, offset: int, n: int, name: str = "position",
+                 direct_limit: int = 100_000, relative_error: float = 1e-6) -> DataFrame:
+    """Rows at positions ``offset .. offset+n-1`` in ascending order of a unique numeric ``key``.
+
+    Small offsets use :func:`slice_rows`.  For large ones an approximate
+    quantile picks a key ``v`` whose rank is at most ``offset`` (the sketch's
+    error bound guarantees it), one count gives the exact number of rows below
+    ``v``, and only the remaining gap, at most ``2 * relative_error`` of the
+    rows, is skipped by a top-k over keys from ``v`` up.  The driver receives
+    two numbers and one key.
+    """
+    if offset + n <= direct_limit:
+        return slice_rows(df, [F.col(key).asc()], offset, n, name)
+    total = df.count()
+    if offset >= total:
+        return slice_rows(df.limit(0), [F.col(key).asc()], 0, n, name)
+    target = offset / total
+    for _ in range(3):
+        target = max(0.0, target - relative_error)
+        (v,) = df.approxQuantile(key, [target], relative_error)
+        below = df.where(F.col(key) < F.lit(v)).count()
+        if below <= offset:
+            rest = df.where(F.col(key) >= F.lit(v))
+            return slice_rows(rest, [F.col(key).asc()], offset - below, n, name) \
+                .withColumn(name, F.col(name) + F.lit(below))
+    return slice_rows(df, [F.col(key).asc()], offset, n, name)
+
+
 def join_to_group_max(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Rows that hold their group's maximum, found by joining the maxima back.
 

@@ -26,7 +26,7 @@ from feedyard.operators.joins import posts_enriched as join_all_feeds
 from feedyard.operators.joins import posts_with_geo as join_geo
 from feedyard.operators.joins import posts_with_users as join_users
 from feedyard.operators.merge import dedupe_deliveries, upsert_latest
-from feedyard.operators.ranking import slice_rows
+from feedyard.operators.ranking import slice_by_key
 from feedyard.plans import batch, ingest
 from feedyard.plans import reports as R
 from feedyard.session import new_run_dir
@@ -351,7 +351,7 @@ def source_slice_by_offset(spark: SparkSession, tables: str, offset: int = 1000,
                            n: int = 100) -> DataFrame:
     """Source posts at positions ``offset .. offset+n-1`` in key order."""
     src = load_table(spark, tables, SOURCE_TABLES["pin"])
-    out = slice_rows(src, [F.col("index").asc()], offset, n)
+    out = slice_by_key(src, "index", offset, n)
     return out.select("position", *FEEDS["pin"].fields)
 
 

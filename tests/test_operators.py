@@ -101,3 +101,16 @@ def test_delivery_lateness_in_small_blocks_matches_one_pass(spark):
         assert r.late_over_minute == sum(1 for x in lags if x > 60)
         assert r.late_over_hour == sum(1 for x in lags if x > 3600)
         assert r.max_lag_seconds == (max(lags) if lags else None)
+
+
+def test_slice_by_key_far_offsets_match_direct(spark):
+    from feedyard.operators.ranking import slice_by_key
+
+    rng = random.Random(9)
+    keys = rng.sample(range(10 ** 12), 5000)
+    df = spark.createDataFrame([(k, f"r{k}") for k in keys], "k long, v string").repartition(6)
+    ordered = sorted(keys)
+    for offset, n in [(0, 5), (2500, 40), (4990, 30), (7000, 5)]:
+        got = [(r.position, r.k) for r in
+               slice_by_key(df, "k", offset, n, direct_limit=10, relative_error=0.01).collect()]
+        assert got == [(offset + i, k) for i, k in enumerate(ordered[offset:offset + n])]
