@@ -40,8 +40,11 @@ PAIR_STATE = ("pin_values array<string>, pin_counts array<long>, "
 def category_count_changes(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """Streaming changes ``(country, category, category_count)`` of the pair counts.
 
-    The state function is defined here so that it travels to the Python
-    workers by value, with no need for this package on the executors.
+    Rows are first counted per (key, side, value) within each Arrow batch, a
+    stateless step before the shuffle, so a hot key reaches its state task as
+    counts rather than rows.  The functions are defined here so that they
+    travel to the Python workers by value, with no need for this package on
+    the executors.
     """
 
     def pair_count_changes(key: tuple, batches: Iterator[pd.DataFrame],
@@ -54,8 +57,9 @@ def category_count_changes(pin: DataFrame, geo: DataFrame) -> DataFrame:
             old_p, old_g = Counter(), Counter()
         new_p, new_g = Counter(), Counter()
         for pdf in batches:
-            for side, value in zip(pdf["side"].tolist(), pdf["value"].tolist()):
-                (new_p if side == "pin" else new_g)[value] += 1
+            for side, value, n in zip(pdf["side"].tolist(), pdf["value"].tolist(),
+                                      pdf["n"].tolist()):
+                (new_p if side == "pin" else new_g)[value] += int(n)
         rows = []
         for cat in set(old_p) | set(new_p):
             for country in set(old_g) | set(new_g):
@@ -69,12 +73,19 @@ def category_count_changes(pin: DataFrame, geo: DataFrame) -> DataFrame:
                       list(old_g.keys()), [int(v) for v in old_g.values()]))
         yield pd.DataFrame(rows, columns=["country", "category", "category_count"])
 
+    def count_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Folds repeated (key, side, value) rows of each Arrow batch before the shuffle."""
+        for pdf in batches:
+            counted = pdf.groupby(["ind", "side", "value"], dropna=False).size()
+            yield counted.reset_index(name="n").astype({"n": "int64"})
+
     sides = (pin.where(F.col("ind").isNotNull())
                 .select("ind", F.lit("pin").alias("side"), F.col("category").alias("value"))
                 .unionByName(geo.where(F.col("ind").isNotNull())
                                 .select("ind", F.lit("geo").alias("side"),
                                         F.col("country").alias("value"))))
-    return sides.groupBy("ind").applyInPandasWithState(
+    counted = sides.mapInPandas(count_rows, "ind long, side string, value string, n long")
+    return counted.groupBy("ind").applyInPandasWithState(
         pair_count_changes, PAIR_OUTPUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
