@@ -99,3 +99,40 @@ def test_joined_table_splits_the_hot_key(spark):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_live_counts_with_a_hot_key(spark, scratch):
+    """Made-up stream records: key 7 holds a third of both streams, arriving over two runs."""
+    import json
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from feedyard.streaming import reports as live
+
+    def envelope(stream, record):
+        return json.dumps({"StreamName": "x", "Data": record, "PartitionKey": f"{stream}-data"})
+
+    def rows(stream, start, count, hot):
+        out = []
+        for i in range(start, start + count):
+            key = 7 if i % 3 == 0 else 1000 + i
+            record = ({"index": key, "category": "art" if hot else "diy"} if stream == "pin"
+                      else {"ind": key, "country": "Chile"})
+            out.append({"sequence_number": str(i), "stream_name": f"feed-{stream}", "shard_id": "s",
+                        "partition_key": f"{stream}-data", "arrival_time": None,
+                        "data": envelope(stream, record)})
+        return pa.Table.from_pylist(out)
+
+    for stream in ("pin", "geo"):
+        os.makedirs(f"{scratch}/{stream}")
+    pq.write_table(rows("pin", 0, 300, True), f"{scratch}/pin/a.parquet")
+    pq.write_table(rows("geo", 0, 150, True), f"{scratch}/geo/a.parquet")
+    live.run_category_counts_by_country(spark, f"{scratch}/pin", f"{scratch}/geo", f"{scratch}/out", f"{scratch}/ck")
+    pq.write_table(rows("geo", 150, 150, True), f"{scratch}/geo/b.parquet")
+    live.run_category_counts_by_country(spark, f"{scratch}/pin", f"{scratch}/geo", f"{scratch}/out", f"{scratch}/ck")
+    got = {(r.country, r.category): r.category_count
+           for r in live.current_category_counts(spark, f"{scratch}/out").collect()}
+    # 100 hot posts pair with 100 hot locations; the 200 other keys are in both streams once.
+    assert got == {("Chile", "art"): 100 * 100 + 200}
