@@ -14,6 +14,11 @@ from feedyard.feeds import STREAM_SCHEMA, Feed
 from feedyard.functions.columns import is_whole_number
 from feedyard.functions.wire import CORRUPT, parse_stream_envelope, parsed_once
 
+# Stream layout columns and their types, in order.
+STREAM_SCHEMA_TYPES = (("sequence_number", "string"), ("stream_name", "string"),
+                       ("shard_id", "string"), ("partition_key", "string"),
+                       ("arrival_time", "timestamp"), ("data", "string"))
+
 STREAM_META = ("sequence_number", "stream_name", "shard_id", "partition_key", "arrival_time")
 
 
@@ -72,11 +77,6 @@ def stream_rows(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.select(*out)
 
 
-STREAM_SCHEMA_TYPES = (("sequence_number", "string"), ("stream_name", "string"),
-                       ("shard_id", "string"), ("partition_key", "string"),
-                       ("arrival_time", "timestamp"), ("data", "string"))
-
-
 def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
     """Reads a table of stream records as a batch DataFrame."""
     return spark.read.schema(STREAM_SCHEMA).parquet(path)
