@@ -43,9 +43,14 @@ def parsed_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
-def is_object(parsed: Column) -> Column:
-    """True when the parsed text was a JSON object (not empty, null, truncated, ...)."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+def is_object(parsed: Column, text: Column | None = None) -> Column:
+    """True when the parsed text was a JSON object (not empty, null, truncated, ...).
+
+    With ``text``, the text must also end with the object's closing brace: the
+    parser stops after the first value, so ``{"a": 1} junk`` would otherwise pass.
+    """
+    ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return ok if text is None else ok & text.rlike(r"\}\s*$")
 
 
 def envelope_schema(feed: Feed) -> T.StructType:

@@ -47,7 +47,7 @@ def envelope_rejects(raw: DataFrame) -> DataFrame:
     decoded = parsed_once(raw.withColumn("feed", feed), F.struct(*[
         c.alias(name) for name, c in parsed.items()]), "_envs")
     reasons = [F.when(F.col("feed") == F.lit(name),
-                      envelope_reason(F.col(f"_envs.{name}"), spec))
+                      envelope_reason(F.col(f"_envs.{name}"), spec, F.col("data")))
                for name, spec in FEEDS.items()]
     reason = F.when(F.col("feed").isNull(), F.lit("unknown stream")).otherwise(F.coalesce(*reasons))
     return (decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())

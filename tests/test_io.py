@@ -177,3 +177,18 @@ def test_stream_connector_columns_map_to_the_layout(spark):
                                "shard_id": "shardId"})
     rows = stream_records(mapped, FEEDS["user"]).collect()
     assert [(r.ind, r.age, r.first_name) for r in rows] == [("9", "41", None)]
+
+
+def test_text_after_the_record_is_not_a_record(spark):
+    from feedyard.sources.streams import stream_records
+    from feedyard.sources.topics import decode_topic
+
+    # Made-up values: a complete record, trailing junk, blanks after the brace.
+    values = ['{"ind": 1}', '{"ind": 2} junk', '{"ind": 5}  \n']
+    topic = spark.createDataFrame([(v,) for v in values], "value string")
+    status = [r._status for r in decode_topic(topic, FEEDS["geo"]).collect()]
+    assert status == ["ok", "not_object", "ok"]
+    envs = spark.createDataFrame(
+        [("feed-geo", '{"Data": {"ind": 1}}'), ("feed-geo", '{"Data": {"ind": 2}} x')],
+        "stream_name string, data string")
+    assert [r.ind for r in stream_records(envs, FEEDS["geo"]).collect()] == ["1"]
