@@ -114,3 +114,36 @@ def batch_envelope_records(envelope: Column) -> Column:
     schema = T.StructType([T.StructField("records", T.ArrayType(T.StructType([
         T.StructField("value", T.StringType(), True)])), True)])
     return F.from_json(envelope, schema)["records"]["value"]
+
+
+def format_temporals(df: DataFrame) -> DataFrame:
+    """Every date and timestamp column of ``df`` rendered as wire text, other columns as they are."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.TimestampNTZType, T.DateType)):
+            c = wire_time(c, is_local=True)
+        elif isinstance(f.dataType, T.TimestampType):
+            c = wire_time(c, is_local=False)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+def decode_envelope(df: DataFrame, feed: Feed, kind: str, column: str = "value") -> DataFrame:
+    """Records inside envelopes, as the feed's fields in text.
+
+    ``kind="batch"`` unwraps ``{"records":[{"value": record}, ...]}`` (one row per
+    record); ``kind="stream"`` unwraps ``{"StreamName", "Data", "PartitionKey"}``.
+    Envelopes that hold no JSON-object record give no row.
+    """
+    if kind == "batch":
+        texts = df.select(F.explode(batch_envelope_records(F.col(column))).alias("_text"))
+        parsed = parsed_once(texts, parse_record(F.col("_text"), feed), "_rec")
+        return (parsed.where(is_object(F.col("_rec"), F.col("_text")))
+                      .select(*[F.col(f"_rec.{f}").alias(f) for f in feed.fields]))
+    if kind == "stream":
+        parsed = parsed_once(df, parse_stream_envelope(F.col(column), feed), "_env")
+        ok = (F.col("_env.Data").isNotNull() & F.col(f"_env.{CORRUPT}").isNull()
+              & F.col(column).rlike(r"\}\s*$"))
+        return parsed.where(ok).select(*[F.col(f"_env.Data.{f}").alias(f) for f in feed.fields])
+    raise ValueError(f"unknown envelope kind: {kind}")

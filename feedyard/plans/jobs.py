@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.feeds import FEEDS, SOURCE_TABLES, STREAM_TABLES, TOPIC_TABLES, USER
-from feedyard.functions.wire import record_struct
+from feedyard.functions.wire import format_temporals
 from feedyard.operators import quality
 from feedyard.operators.cleaning import clean_feed
 from feedyard.operators.joins import PIN_COLUMNS
@@ -413,7 +413,7 @@ def read_delimited_export(spark: SparkSession, tables: str, sep: str = ",",
     has no separate mark for an empty string, so ``""`` comes back as NULL.
     """
     users = load_table(spark, tables, SOURCE_TABLES["user"])
-    rendered = users.select(record_struct(users, USER).alias("r")).select("r.*")
+    rendered = format_temporals(users.select(*USER.fields))
     path = out or new_run_dir(spark, "read_delimited_export")
     write_delimited(rendered, path, sep=sep)
     return read_delimited(spark, path, columns=list(USER.fields), sep=sep)

@@ -192,3 +192,19 @@ def test_text_after_the_record_is_not_a_record(spark):
         [("feed-geo", '{"Data": {"ind": 1}}'), ("feed-geo", '{"Data": {"ind": 2}} x')],
         "stream_name string, data string")
     assert [r.ind for r in stream_records(envs, FEEDS["geo"]).collect()] == ["1"]
+
+
+def test_envelopes_decode_back_to_their_records(spark):
+    from feedyard.functions.wire import batch_envelope, decode_envelope, format_temporals, stream_envelope
+
+    src = load_table(spark, data_dir("odd"), "geo_source")
+    want = sorted(map(tuple, format_temporals(src).select(
+        *[F.col(c).cast("string") for c in FEEDS["geo"].fields]).collect()), key=str)
+    wrapped = src.select(batch_envelope(src, FEEDS["geo"]).alias("value"))
+    got = sorted(map(tuple, decode_envelope(wrapped, FEEDS["geo"], "batch").collect()), key=str)
+    assert [r[0] for r in got] == [r[0] for r in want] and len(got) == src.count()
+    assert [(r[1], r[4]) for r in got] == [(r[1], r[4]) for r in want]
+    streamed = src.select(stream_envelope(src, FEEDS["geo"], F.lit("feed-geo"), F.lit("geo-data"))
+                          .alias("value"))
+    assert sorted(map(tuple, decode_envelope(streamed, FEEDS["geo"], "stream").collect()),
+                  key=str) == got
