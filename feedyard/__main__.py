@@ -1,6 +1,7 @@
 """Command line: run one job over a table folder.
 
-    spark-submit --py-files feedyard.zip -m feedyard <job> <tables> [--out PATH] [--show N]
+    python -m feedyard <job> <tables> [--out PATH] [--show N]
+    spark-submit --py-files feedyard.zip feedyard/__main__.py <job> <tables> [--out PATH]
 
 Without ``--out`` the result is shown; with it the result is written there
 as Parquet (the folder must not exist yet).  Job names are the functions of
