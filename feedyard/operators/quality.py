@@ -188,3 +188,26 @@ def delivery_lateness(topics: dict[str, DataFrame], block: int = 65536) -> DataF
 def dedupe_delivery_times(raw: DataFrame) -> DataFrame:
     """One row per topic partition and offset with its landing time."""
     return raw.groupBy("topic_partition", "record_offset").agg(F.max("landed_at").alias("landed_at"))
+
+
+def transport_reconciliation(topic: dict[str, DataFrame], stream: dict[str, DataFrame]) -> DataFrame:
+    """Per feed: distinct keys delivered by the topic, by the stream, by both and by one only.
+
+    ``topic`` and ``stream`` map a feed name to its clean rows from each
+    transport.  One union and two aggregations; copies fold map-side.
+    """
+    parts = []
+    for name in topic:
+        parts.append(topic[name].select(F.lit(name).alias("feed"), "ind",
+                                        F.lit(1).alias("_t"), F.lit(0).alias("_s")))
+        parts.append(stream[name].select(F.lit(name).alias("feed"), "ind",
+                                         F.lit(0).alias("_t"), F.lit(1).alias("_s")))
+    keys = (reduce(DataFrame.unionByName, parts).where(F.col("ind").isNotNull())
+            .groupBy("feed", "ind").agg(F.max("_t").alias("_t"), F.max("_s").alias("_s")))
+    both = (F.col("_t") == 1) & (F.col("_s") == 1)
+    return keys.groupBy("feed").agg(
+        F.count(F.when(F.col("_t") == 1, 1)).alias("topic_keys"),
+        F.count(F.when(F.col("_s") == 1, 1)).alias("stream_keys"),
+        F.count(F.when(both, 1)).alias("in_both"),
+        F.count(F.when((F.col("_t") == 1) & (F.col("_s") == 0), 1)).alias("topic_only"),
+        F.count(F.when((F.col("_t") == 0) & (F.col("_s") == 1), 1)).alias("stream_only"))

@@ -32,7 +32,7 @@ from feedyard.plans import reports as R
 from feedyard.session import new_run_dir
 from feedyard.sources.delimited import read_delimited, write_delimited
 from feedyard.sources.jdbc import read_source_table
-from feedyard.sources.streams import read_stream_table
+from feedyard.sources.streams import read_stream_table, stream_records
 from feedyard.sources.tables import load_table, stream_glob, table_path
 from feedyard.sources.topics import (
     META, landed_topic_rows, read_topic, select_partitions, stage_topic, staged_records,
@@ -305,6 +305,17 @@ def delivery_lateness_profile(spark: SparkSession, tables: str, block: int = 655
         {f: load_table(spark, tables, TOPIC_TABLES[f]) for f in FEEDS}, block)
 
 
+def stream_topic_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Per feed, keys delivered by the topic, by the stream, by both and by only one.
+
+    Shows how far the two transports disagree about which posts they carried.
+    """
+    topic = {f: clean_rows(spark, tables, f, columns=["ind"]) for f in FEEDS}
+    stream = {f: clean_feed(stream_records(read_stream_table(
+        spark, table_path(tables, STREAM_TABLES[f])), FEEDS[f]), f).select("ind") for f in FEEDS}
+    return quality.transport_reconciliation(topic, stream)
+
+
 def quarantine_malformed_records(spark: SparkSession, tables: str,
                                  out: str | None = None) -> DataFrame:
     """Writes unreadable or keyless topic records to one quarantine folder per feed."""

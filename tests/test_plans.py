@@ -15,6 +15,7 @@ REPORTS = [
     "users_joined_by_year", "median_followers_by_join_year",
     "median_followers_by_age_group_and_join_year", "follower_count_parse_audit",
     "feed_join_gaps", "join_fanout_per_key", "repeated_keys_profile", "source_topic_coverage",
+    "delivery_lateness_profile", "stream_topic_reconciliation",
     "clean_pin", "clean_geo", "clean_user",
 ]
 
