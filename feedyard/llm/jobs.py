@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.llm.bpe import decoded, encoded, shared_coder
+from feedyard.llm.html_text import extracted_text
+from feedyard.llm.language import predicted_language, train_languages
+from feedyard.llm.line_dedup import drop_repeated_lines
 from feedyard.llm.sharding import shard_documents, stored_bytes
 from feedyard.llm.simhash import as_text, fingerprints, following_ids, likeness, near_fingerprints
 from feedyard.llm.staging import stage
+from feedyard.llm.toxicity import toxicity_score, train_toxicity
 from feedyard.sources.tables import load_table
 
 SHARDS = 16
@@ -61,3 +68,56 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
                     likeness(F.col("own"), F.col("after_edit")).alias("near_edited"),
                     likeness(F.col("own"), F.col("following")).alias("near_next"),
                     "near_fingerprints"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document once lines that many documents repeat are dropped."""
+    kept = drop_repeated_lines(load_table(spark, tables, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def _fold(folds: int) -> Column:
+    """The part of ``folds`` that a document belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that name theirs."""
+    docs = load_table(spark, tables, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = train_languages(docs.where(~held_out).select("doc_id", "text", "lang"))
+    return (docs.select("doc_id", held_out.alias("held_out"),
+                        predicted_language(docs, model).alias("found"))
+            .select("doc_id", "held_out", "found.*"))
+
+
+def document_toxicity(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labelled ones."""
+    docs = load_table(spark, tables, "documents")
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False))
+    labels = load_table(spark, tables, "labels").where(~held_out).select("doc_id", "toxic")
+    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity_score(docs, model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and other furniture."""
+    pages = load_table(spark, tables, "pages")
+    return (pages.select("page_id", "url", extracted_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def document_tokens(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document encoded with a tokenizer file and decoded again, as digests.
+
+    The file defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    coder = shared_coder(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = load_table(spark, tables, "documents")
+    tokens = docs.select("doc_id", encoded(F.col("text"), coder).alias("ids"))
+    return (tokens.select("doc_id", "ids", decoded(F.col("ids"), coder).alias("text"))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                    F.sha2("text", 256).alias("decoded_sha256")))
