@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.bpe import decoded, encoded, shared_coder
+from feedyard.llm.decontamination import leaked_questions
 from feedyard.llm.html_text import extracted_text
 from feedyard.llm.language import predicted_language, train_languages
 from feedyard.llm.line_dedup import drop_repeated_lines
@@ -121,3 +122,11 @@ def document_tokens(spark: SparkSession, tables: str, vocabulary: str | None = N
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                     F.sha2("text", 256).alias("decoded_sha256")))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a benchmark question, with the question's id."""
+    docs = load_table(spark, tables, "documents").select("doc_id", "text")
+    leaks = leaked_questions(docs, load_table(spark, tables, "benchmark"))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_key")).join(leaks, "text_key")
+            .select("doc_id", "item_id", "n_windows", "verbatim"))
