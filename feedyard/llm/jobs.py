@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedyard.llm.bpe import decoded, encoded, shared_coder
 from feedyard.llm.decontamination import leaked_questions
 from feedyard.llm.html_text import extracted_text
+from feedyard.llm.jaccard import document_classes
 from feedyard.llm.language import predicted_language, train_languages
 from feedyard.llm.line_dedup import drop_repeated_lines
 from feedyard.llm.sharding import shard_documents, stored_bytes
@@ -130,3 +131,9 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     leaks = leaked_questions(docs, load_table(spark, tables, "benchmark"))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_key")).join(leaks, "text_key")
             .select("doc_id", "item_id", "n_windows", "verbatim"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's class of near-duplicates and the number of other texts it is linked to."""
+    docs = load_table(spark, tables, "documents").select("doc_id", "text")
+    return document_classes(docs).select("doc_id", "class_id", "n_links")
