@@ -13,6 +13,7 @@ from feedyard.llm.html_text import extracted_text
 from feedyard.llm.jaccard import document_classes
 from feedyard.llm.language import predicted_language, train_languages
 from feedyard.llm.line_dedup import drop_repeated_lines
+from feedyard.llm.passages import drop_repeated_passages
 from feedyard.llm.sharding import shard_documents, stored_bytes
 from feedyard.llm.simhash import as_text, fingerprints, following_ids, likeness, near_fingerprints
 from feedyard.llm.staging import stage
@@ -137,3 +138,9 @@ def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's class of near-duplicates and the number of other texts it is linked to."""
     docs = load_table(spark, tables, "documents").select("doc_id", "text")
     return document_classes(docs).select("doc_id", "class_id", "n_links")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words that earlier ones have."""
+    kept = drop_repeated_passages(load_table(spark, tables, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

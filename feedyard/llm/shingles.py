@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio: spreads close values apart
 
 
-def word_hashes(text: Column) -> Column:
-    """A 64-bit hash for each lower-cased word between blanks; none for a null text."""
-    spaced = F.translate(F.lower(F.coalesce(text, F.lit(""))), "\t\n\x0b\f\r", " " * 5)
+def word_hashes(text: Column, fold_case: bool = True) -> Column:
+    """A 64-bit hash for each word between blanks, lower-cased if asked; none for a null text."""
+    text = F.coalesce(text, F.lit(""))
+    spaced = F.translate(F.lower(text) if fold_case else text, "\t\n\x0b\f\r", " " * 5)
     return F.transform(F.array_remove(F.split(spaced, " "), ""), lambda w: F.xxhash64(w))
 
 
