@@ -19,6 +19,7 @@ def components(edges: DataFrame) -> DataFrame:
         smallest = rows.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         return rows.join(smallest, "a")
 
+    edges = stage(edges, "component-edges")  # what made them need not run again
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     edges = stage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .where("a <> b").distinct(), "component-edges")
