@@ -16,8 +16,8 @@ from feedyard.feeds import SAVE_PREFIX, WIRE_TIME_FORMAT
 # suffix, with spaces allowed around them.
 COUNT_PATTERN = r"^ *([0-9]+)(?:\.([0-9]+))? *([kKmM]?) *$"
 
-# Whole numbers as text: optional sign, digits, surrounding blanks.
-WHOLE_NUMBER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+# Decimal numbers as text: optional sign, digits, exponent and surrounding blanks.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def blank_to_null(c: Column) -> Column:
@@ -41,8 +41,8 @@ def to_int(c: Column) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    """Numeric text to DOUBLE; NULL when the text is not a number."""
-    return c.try_cast("double")
+    """Decimal text to DOUBLE; NULL for anything else, such as ``NaN`` or ``1d``."""
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def parse_count(c: Column) -> Column:

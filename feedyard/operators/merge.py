@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from feedyard.session import shared_root
+
 
 def dedupe_deliveries(raw: DataFrame,
                       keys: Sequence[str] = ("topic_partition", "record_offset")) -> DataFrame:
@@ -46,14 +48,18 @@ def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
     ``order`` wins) and rewritten with dynamic partition overwrite; the others
     are untouched.  The merged buckets are checkpointed first, so the rewrite
     never reads the files it replaces.  Rerunning with the same updates leaves
-    the table unchanged.  Returns the table as it is after the merge.
+    the table unchanged.  A folder of another layout raises and stays as it is.  Returns the table as it is after the merge.
     """
     try:
         current = spark.read.parquet(table)
-        stored = current.select("_buckets").limit(1).collect()
-        count = stored[0][0] if stored else buckets
-    except AnalysisException:
-        current, count = None, buckets
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        current = None
+    if current is not None and "_buckets" not in current.columns:
+        raise ValueError(f"{table} is not a table that a merge made; it was left as it is")
+    stored = current.select("_buckets").limit(1).collect() if current is not None else []
+    count = stored[0][0] if stored else buckets
     latest = (latest_per_key(updates, key, order)
               .withColumn("_buckets", F.lit(count)).withColumn("bucket", bucket_of(key, count)))
     if current is not None:
@@ -63,7 +69,8 @@ def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
                   .withColumn("bucket", bucket_of(key, count)))
     else:
         merged = latest
+    shared_root(spark)  # a checkpoint needs the shared folder
     merged = merged.repartition("bucket").checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(table))
-    return spark.read.parquet(table).drop("bucket", "_buckets")
+    return spark.read.schema(merged.schema).parquet(table).drop("bucket", "_buckets")

@@ -39,38 +39,42 @@ def slice_rows(df: DataFrame, order: Sequence[Column], offset: int, n: int,
     """Rows at positions ``offset .. offset+n-1`` (from 0) in ``order``, numbered.
 
     Each task keeps only its first ``offset + n`` rows before they are merged,
-    which suits small offsets; :func:`slice_by_key` handles large ones.
+    which suits small offsets; :func:`slice_by_key` suits any.
     """
     part = df.orderBy(*order).offset(offset).limit(n)
     return numbered(part, order, name, start=offset).withColumn(name, F.col(name).cast("bigint"))
 
 
 def slice_by_key(df: DataFrame, key: str, offset: int, n: int, name: str = "position",
-                 direct_limit: int = 100_000, relative_error: float = 1e-6) -> DataFrame:
-    """Rows at positions ``offset .. offset+n-1`` in ascending order of a unique numeric ``key``.
-
-    Small offsets use :func:`slice_rows`.  For large ones an approximate
-    quantile picks a key ``v`` whose rank is at most ``offset`` (the sketch's
-    error bound guarantees it), one count gives the exact number of rows below
-    ``v``, and only the remaining gap, at most ``2 * relative_error`` of the
-    rows, is skipped by a top-k over keys from ``v`` up.  The driver receives
-    two numbers and one key.
+                 parts: int = 1024) -> DataFrame:
+    """Rows at positions ``offset .. offset+n-1`` in ascending order of a unique whole ``key``.
+
+    The key range is cut into ``parts`` equal steps and the rows in each are counted.  The steps
+    that hold the slice are cut again until they hold little else, and only their rows are
+    numbered.  Each round brings at most ``parts`` counts to the driver.
     """
-    if offset + n <= direct_limit:
-        return slice_rows(df, [F.col(key).asc()], offset, n, name)
-    total = df.count()
-    if offset >= total:
-        return slice_rows(df.limit(0), [F.col(key).asc()], 0, n, name)
-    target = offset / total
-    for _ in range(3):
-        target = max(0.0, target - relative_error)
-        (v,) = df.approxQuantile(key, [target], relative_error)
-        below = df.where(F.col(key) < F.lit(v)).count()
-        if below <= offset:
-            rest = df.where(F.col(key) >= F.lit(v))
-            return slice_rows(rest, [F.col(key).asc()], offset - below, n, name) \
-                .withColumn(name, F.col(name) + F.lit(below))
-    return slice_rows(df, [F.col(key).asc()], offset, n, name)
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    below, inside = 0, None
+    while low is not None:
+        step = max(1, -(-(high - low + 1) // parts))
+        part = F.expr(f"cast((cast(`{key}` as decimal(38,0)) - {low}) div {step} as int)")
+        counts = sorted(tuple(r) for r in df.where(F.col(key).between(low, high))
+                        .groupBy(part.alias("part")).count().collect())
+        held, start = [], below
+        for i, count in counts:
+            if start < offset + n and start + count > offset:
+                held = held or [(i, start)]
+                last, inside = i, start + count - held[0][1]
+            start += count
+        if not held:
+            return numbered(df.limit(0), [F.col(key)], name).withColumn(name, F.lit(0).cast("bigint"))
+        (first, below), high = held[0], min(high, low + (last + 1) * step - 1)
+        narrowed, low = first > 0 or last < counts[-1][0], low + first * step
+        if step == 1 or inside <= 2 * n or not narrowed:
+            break
+    rows = df.limit(0) if low is None else df.where(F.col(key).between(low, high))
+    found = numbered(rows.orderBy(key).limit(offset + n - below), [F.col(key)], name, start=below)
+    return found.where(F.col(name) >= offset).withColumn(name, F.col(name).cast("bigint"))
 
 
 def join_to_group_max(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:

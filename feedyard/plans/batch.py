@@ -29,6 +29,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.sources.tables import read_partitioned, write_partitioned
 from feedyard.feeds import FEEDS
 from feedyard.operators.cleaning import clean_feed
 from feedyard.plans.reports import posts_geo_pairs, posts_user_pairs, reports_from_pairs
@@ -52,20 +53,20 @@ def staged_clean_rows(raw: DataFrame, feed: str) -> DataFrame:
 
 def stage_clean_table(raw: DataFrame, feed: str, path: str) -> None:
     """Parses and cleans one topic in a single pass, writing rows by status to a new folder."""
-    staged_clean_rows(raw, feed).write.partitionBy("_status").parquet(path)
+    write_partitioned(staged_clean_rows(raw, feed), path, "_status")
 
 
 def read_clean_table(spark: SparkSession, path: str, feed: str,
                      keep: Sequence[str] = ()) -> DataFrame:
     """The clean rows of a staged feed (set-aside non-records excluded)."""
-    df = spark.read.parquet(path)
+    df = read_partitioned(spark, path)
     return (df.where(F.col("_status").isin(*CLEAN_STATUSES))
               .select(*keep, *FEEDS[feed].clean_columns))
 
 
 def read_set_aside(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Records set aside during staging, with the reason."""
-    df = spark.read.parquet(path)
+    df = read_partitioned(spark, path)
     return (df.where(F.col("_status") != "ok")
               .select(F.lit(feed).alias("feed"), *META, "value",
                       F.col("_status").alias("reason")))

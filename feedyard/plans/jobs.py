@@ -33,7 +33,7 @@ from feedyard.session import new_run_dir
 from feedyard.sources.delimited import read_delimited, write_delimited
 from feedyard.sources.jdbc import read_source_table
 from feedyard.sources.streams import read_stream_table, stream_records
-from feedyard.sources.tables import load_table, stream_glob, table_path
+from feedyard.sources.tables import load_table, read_partitioned, stream_glob, table_path, write_partitioned
 from feedyard.sources.topics import (
     META, landed_topic_rows, read_topic, select_partitions, stage_topic, staged_records,
 )
@@ -323,8 +323,8 @@ def quarantine_malformed_records(spark: SparkSession, tables: str,
         quality.topic_rejects(load_table(spark, tables, TOPIC_TABLES[f]), FEEDS[f])
         for f in FEEDS])
     path = out or new_run_dir(spark, "quarantine_malformed_records")
-    rejects.write.partitionBy("feed").parquet(path)
-    return spark.read.parquet(path).select("feed", *META, "value", "reason")
+    write_partitioned(rejects, path, "feed")
+    return read_partitioned(spark, path).select("feed", *META, "value", "reason")
 
 
 def quarantine_malformed_envelopes(spark: SparkSession, tables: str) -> DataFrame:
@@ -340,8 +340,8 @@ def dedupe_topic_deliveries(spark: SparkSession, tables: str, out: str | None =
     """Writes the post topic with one row per partition and offset."""
     raw = load_table(spark, tables, TOPIC_TABLES["pin"])
     path = out or new_run_dir(spark, "dedupe_topic_deliveries")
-    dedupe_deliveries(raw).write.partitionBy("topic_partition").parquet(path)
-    return spark.read.parquet(path).select(*META, "value")
+    write_partitioned(dedupe_deliveries(raw), path, "topic_partition")
+    return read_partitioned(spark, path).select(*META, "value")
 
 
 def upsert_latest_posts(spark: SparkSession, tables: str, table: str | None = None,

@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from feedyard.feeds import Feed
 
 
+def bounds_query(spark: SparkSession, url: str, table: str, key: str) -> str:
+    """The query for a table's smallest and largest key, quoted as its database asks."""
+    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    name = dialect.quoteIdentifier(key)
+    return f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) b"
+
+
+def read_properties(properties: dict[str, str] | None) -> dict[str, str]:
+    """Connection properties under which times without a zone stay as they are."""
+    return {"preferTimestampNTZ": "true", **(properties or {})}
+
+
 def read_source_table(spark: SparkSession, url: str, table: str, feed: Feed,
                       key: str | None = None, bounds: tuple[int, int] | None = None,
                       partitions: int = 64, properties: dict[str, str] | None = None) -> DataFrame:
@@ -17,11 +29,10 @@ def read_source_table(spark: SparkSession, url: str, table: str, feed: Feed,
     query fetches them (a single row).  Only the feed's fields are selected,
     and the database evaluates the range predicates.
     """
-    props = dict(properties or {})
+    props = read_properties(properties)
     key = key or feed.key
     if bounds is None:
-        row = (spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b",
-                               properties=props).first())
+        row = spark.read.jdbc(url, bounds_query(spark, url, table, key), properties=props).first()
         bounds = (int(row["lo"] or 0), int(row["hi"] or 0))
     lo, hi = bounds
     df = spark.read.jdbc(url, table, column=key, lowerBound=lo, upperBound=hi + 1,

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.sources.tables import read_partitioned, write_partitioned
 from feedyard.feeds import Feed
 from feedyard.functions.columns import is_whole_number
 from feedyard.functions.wire import is_object, parse_record, parsed_once
@@ -106,19 +107,19 @@ def stage_topic(raw: DataFrame, feed: Feed, path: str) -> None:
     """
     decoded = decode_topic(raw, feed)
     aside = F.when(F.col("_status") == "not_object", F.col("value")).alias("value")
-    (decoded.select(*[F.col(c) for c in META], aside, *record_columns(feed), "_status")
-            .write.partitionBy("_status").parquet(path))
+    write_partitioned(decoded.select(*[F.col(c) for c in META], aside, *record_columns(feed), "_status"),
+                      path, "_status")
 
 
 def staged_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The records of a staged topic, fields as text, repeats kept."""
-    return (spark.read.parquet(path).where(F.col("_status") != "not_object")
+    return (read_partitioned(spark, path).where(F.col("_status") != "not_object")
                  .select(*META, *feed.fields))
 
 
 def staged_rejects(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a staged topic that are not records, with partition and offset."""
-    return spark.read.parquet(path).where(F.col("_status") == "not_object").select(*META, "value")
+    return read_partitioned(spark, path).where(F.col("_status") == "not_object").select(*META, "value")
 
 
 def land_topic(records: DataFrame, root: str, topic: str, partition: Column,

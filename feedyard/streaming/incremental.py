@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedyard.sources.tables import keep_schema, read_partitioned
 from feedyard.feeds import TOPIC_SCHEMA
 from feedyard.plans.batch import CLEAN_STATUSES, staged_clean_rows
 from feedyard.sources.topics import kafka_topic_rows
@@ -39,7 +40,9 @@ def load_topic_increment(spark: SparkSession, topic: str, feed: str, table: str,
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         stream = reader.load(topic)
-    query = (staged_clean_rows(stream, feed).writeStream.format("parquet")
+    rows = staged_clean_rows(stream, feed)
+    keep_schema(rows, table)
+    query = (rows.writeStream.format("parquet")
              .outputMode("append").partitionBy("_status")
              .option("path", table).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -49,4 +52,4 @@ def load_topic_increment(spark: SparkSession, topic: str, feed: str, table: str,
 
 def read_loaded_table(spark: SparkSession, table: str) -> DataFrame:
     """The clean rows loaded so far (set-aside records excluded)."""
-    return spark.read.parquet(table).where(F.col("_status").isin(*CLEAN_STATUSES))
+    return read_partitioned(spark, table).where(F.col("_status").isin(*CLEAN_STATUSES))

@@ -105,3 +105,10 @@ def test_wire_time(spark):
     assert nulls.select(C.wire_time(F.col("t"), is_local=True)).first()[0] is None
     ts = spark.createDataFrame([(dt.datetime(2020, 1, 2, 3, 4, 5),)], "t timestamp")
     assert ts.select(C.wire_time(F.col("t"), is_local=False)).first()[0] == "01/02/2020, 03:04:05"
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from feedyard.functions.columns import to_double
+
+    rows = spark.createDataFrame([("1.5",), (" -2e3 ",), ("NaN",), ("1d",), ("",), (None,)], "t string")
+    assert [r[0] for r in rows.select(to_double(rows.t)).collect()] == [1.5, -2000.0, None, None, None, None]

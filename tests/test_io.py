@@ -208,3 +208,11 @@ def test_envelopes_decode_back_to_their_records(spark):
                           .alias("value"))
     assert sorted(map(tuple, decode_envelope(streamed, FEEDS["geo"], "stream").collect()),
                   key=str) == got
+
+
+def test_bounds_query_quotes_the_key_as_the_database_asks(spark):
+    from feedyard.sources.jdbc import bounds_query, read_properties
+
+    query = bounds_query(spark, "jdbc:mysql://db/posts", "pin_data", "index")
+    assert query == "(SELECT MIN(`index`) AS lo, MAX(`index`) AS hi FROM pin_data) b"
+    assert read_properties({"user": "u"}) == {"preferTimestampNTZ": "true", "user": "u"}

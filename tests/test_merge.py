@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from pathlib import Path
 
+import pytest
 from compare import norm
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -78,3 +79,11 @@ def test_dedupe_keeps_one_row_per_partition_and_offset(spark):
     assert out.count() == raw.select("topic_partition", "record_offset").distinct().count()
     assert out.groupBy("topic_partition", "record_offset").count().where("count > 1").count() == 0
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_upsert_leaves_a_table_of_another_layout_alone(spark, scratch):
+    rows = spark.range(40).withColumn("at", F.col("id"))
+    rows.write.parquet(f"{scratch}/other")
+    with pytest.raises(ValueError):
+        upsert_latest(spark, f"{scratch}/other", rows.where("id < 3"), "id", ["at"])
+    assert spark.read.parquet(f"{scratch}/other").count() == 40

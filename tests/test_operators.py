@@ -112,5 +112,5 @@ def test_slice_by_key_far_offsets_match_direct(spark):
     ordered = sorted(keys)
     for offset, n in [(0, 5), (2500, 40), (4990, 30), (7000, 5)]:
         got = [(r.position, r.k) for r in
-               slice_by_key(df, "k", offset, n, direct_limit=10, relative_error=0.01).collect()]
+               slice_by_key(df, "k", offset, n, parts=8).collect()]
         assert got == [(offset + i, k) for i, k in enumerate(ordered[offset:offset + n])]
