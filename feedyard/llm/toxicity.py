@@ -52,17 +52,27 @@ def log_count_ratios(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other
     return np.where(np.abs(ratio) / np.sqrt(1 / toxic + 1 / other) >= least_z, ratio, 0)
 
 
-def _fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, labels: np.ndarray,
-         n_features: int, penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """Logistic regression by Adam over all rows at once."""
-    weights = np.zeros(n_features + 1)  # the last is the bias
+def _fit(features: np.ndarray, ends: np.ndarray, ratios: np.ndarray, labels: np.ndarray,
+         penalty: float, steps: int) -> tuple[np.ndarray, float]:
+    """Logistic regression by Adam over all rows, a thousand at a time to keep arrays small.
+
+    ``features`` lists the features of the first row, then those of the second; ``ends`` says where
+    each row's list ends.
+    """
+    weights = np.zeros(len(ratios) + 1)  # the last is the bias
     weights[:-1] = 0.1
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
+    starts = np.append(0, ends)
     for step in range(1, steps + 1):
-        total = np.bincount(rows, values * weights[features], len(labels)) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels) / len(labels)
-        gradient = np.append(np.bincount(features, values * error[rows], n_features)
-                             + penalty * weights[:-1], error.sum())
+        scaled, gradient = weights[:-1] * ratios, np.append(penalty * weights[:-1], 0)
+        for first in range(0, len(labels), 1000):
+            edges = starts[first:first + 1001]
+            here = features[edges[0]:edges[-1]]
+            rows = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+            total = np.bincount(rows, scaled[here], len(edges) - 1) + weights[-1]
+            error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels[first:first + 1000]) / len(labels)
+            gradient[:-1] += ratios * np.bincount(here, error[rows], len(ratios))
+            gradient[-1] += error.sum()
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient ** 2
         weights -= 0.05 * mean / (1 - 0.9 ** step) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
@@ -111,11 +121,11 @@ def train_toxicity(labelled: DataFrame, *, max_rows: int = 20_000, least_z: floa
 
     table = sample.mapInPandas(features, "toxic int, buckets array<int>").toArrow().combine_chunks()
     lists = table["buckets"].combine_chunks()
-    buckets = lists.flatten().to_numpy()
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
     kept = np.flatnonzero(useful)
-    weights, bias = _fit(rows, np.searchsorted(kept, buckets), ratios[buckets],
-                         table["toxic"].to_numpy(), len(kept), penalty, steps)
+    place = np.zeros(1 << BITS, np.int32)
+    place[kept] = np.arange(len(kept))
+    weights, bias = _fit(place[lists.flatten().to_numpy()], np.cumsum(lists.value_lengths().to_numpy()),
+                         ratios[kept], table["toxic"].to_numpy(), penalty, steps)
     scaled = np.zeros(1 << BITS)
     scaled[kept] = weights * ratios[kept]
     return ToxicityModel(scaled, bias)
