@@ -54,7 +54,7 @@ def log_count_ratios(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other
 
 def _fit(features: np.ndarray, ends: np.ndarray, ratios: np.ndarray, labels: np.ndarray,
          penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """Logistic regression by Adam over all rows, a thousand at a time to keep arrays small.
+    """Logistic regression by Adam; each step takes the next thousand rows or so of a shuffled order.
 
     ``features`` lists the features of the first row, then those of the second; ``ends`` says where
     each row's list ends.
@@ -62,20 +62,20 @@ def _fit(features: np.ndarray, ends: np.ndarray, ratios: np.ndarray, labels: np.
     weights = np.zeros(len(ratios) + 1)  # the last is the bias
     weights[:-1] = 0.1
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
-    starts = np.append(0, ends)
+    starts, order = np.append(0, ends[:-1]), np.random.default_rng(1).permutation(len(labels))
+    parts = np.array_split(order, -(-len(labels) // 1000))
     for step in range(1, steps + 1):
-        scaled, gradient = weights[:-1] * ratios, np.append(penalty * weights[:-1], 0)
-        for first in range(0, len(labels), 1000):
-            edges = starts[first:first + 1001]
-            here = features[edges[0]:edges[-1]]
-            rows = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-            total = np.bincount(rows, scaled[here], len(edges) - 1) + weights[-1]
-            error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels[first:first + 1000]) / len(labels)
-            gradient[:-1] += ratios * np.bincount(here, error[rows], len(ratios))
-            gradient[-1] += error.sum()
+        rows = parts[step % len(parts)]
+        n = (ends - starts)[rows]
+        row = np.repeat(np.arange(len(rows)), n)
+        here = features[np.repeat(starts[rows] - np.cumsum(n) + n, n) + np.arange(len(row))]
+        total = np.bincount(row, (weights[:-1] * ratios)[here], len(rows)) + weights[-1]
+        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels[rows]) / len(rows)
+        gradient = np.append(ratios * np.bincount(here, error[row], len(ratios)) + penalty * weights[:-1], error.sum())
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient ** 2
-        weights -= 0.05 * mean / (1 - 0.9 ** step) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
+        rate = 0.05 * min(1, 2 - 2 * step / (steps + 1))  # falls in the second half, so that the weights settle
+        weights -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
     return weights[:-1], float(weights[-1])
 
 
