@@ -43,19 +43,17 @@ def hashed_grams(texts: Iterable[str | None], orders: tuple[int, ...], bits: int
     for group in _pieces(texts, max(orders) - 1):
         codes = np.frombuffer("".join(p for _, p in group).encode("utf-32-le", "surrogatepass"),
                               np.uint32)
-        rows = np.repeat([r for r, _ in group], [len(p) for _, p in group])
+        rows = np.repeat(np.array([r for r, _ in group], np.int32), [len(p) for _, p in group])
         letter = _letters()[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
         keep = letter.copy()
         keep[1:] |= letter[:-1]
         keep[:-1] |= letter[1:] & (rows[:-1] != np.roll(rows, 1)[:-1])
         codes, rows = np.where(letter, codes, np.uint32(32))[keep], rows[keep]
-        for order in orders:
-            n = len(codes) - order + 1
-            if n <= 0:
-                continue
-            mixed = np.full(n, order, np.uint32)
-            for k in range(order):
-                mixed = (mixed ^ codes[k:k + n]) * _MIX
-                mixed ^= mixed >> np.uint32(15)
-            whole = rows[:n] == rows[order - 1:]
-            yield rows[:n][whole], ((mixed * _MIX) >> np.uint32(32 - bits))[whole]
+        mixed = np.zeros(len(codes), np.uint32)
+        for k in range(min(max(orders), len(codes))):  # a longer n-gram's hash goes on from a shorter one's
+            n = len(codes) - k
+            mixed = (mixed[:n] ^ codes[k:]) * _MIX
+            mixed ^= mixed >> np.uint32(15)
+            if k + 1 in orders:
+                whole = rows[:n] == rows[k:]
+                yield rows[:n][whole], ((mixed * _MIX) >> np.uint32(32 - bits))[whole]

@@ -20,17 +20,28 @@ from feedyard.llm.sampling import bounded_sample
 
 ORDERS = (4, 5, 6)
 BITS = 18
-
-
-def present(texts: pd.Series, useful: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs (row, bucket), of the ``useful`` buckets only if these are given."""
-    pairs = [np.zeros(0, np.int64)]
-    for rows, buckets in hashed_grams(texts, ORDERS, BITS):
-        if useful is not None:
-            rows, buckets = rows[useful[buckets]], buckets[useful[buckets]]
-        pairs.append(np.unique(rows.astype(np.int64) << BITS | buckets))
-    distinct = np.unique(np.concatenate(pairs))
-    return distinct >> BITS, distinct & ((1 << BITS) - 1)
+_TEXTS = 128  # texts whose n-grams are held together
+
+
+def present(texts: pd.Series, useful: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """For each text, its distinct buckets; of the ``useful`` ones only if these are given."""
+    last = np.zeros(1 << BITS, np.int32)  # where in a text a bucket was last seen
+    for first in range(0, len(texts), _TEXTS):
+        part = texts.iloc[first:first + _TEXTS]
+        found = [[np.zeros(0, np.uint32)] for _ in part]
+        for rows, buckets in hashed_grams(part, ORDERS, BITS):
+            if useful is not None:
+                kept = np.flatnonzero(useful[buckets])
+                rows, buckets = rows[kept], buckets[kept]
+            if len(rows):
+                span = range(rows[0], rows[-1] + 1)
+                for row, own in zip(span, np.split(buckets, np.searchsorted(rows, span[1:]))):
+                    found[row].append(own)
+        for parts in found:
+            buckets = np.concatenate(parts)
+            at = np.arange(len(buckets), dtype=np.int32)
+            last[buckets] = at
+            yield buckets[last[buckets] == at]
 
 
 @dataclass(frozen=True)
@@ -39,8 +50,8 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pd.Series) -> np.ndarray:
-        rows, buckets = present(texts, self.weights != 0)
-        total = np.bincount(rows, self.weights[buckets], len(texts)) + self.bias
+        found = present(texts, self.weights != 0)
+        total = np.fromiter((self.weights[b].sum() for b in found), float, len(texts)) + self.bias
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
@@ -95,8 +106,8 @@ def train_toxicity(labelled: DataFrame, *, max_rows: int = 20_000, least_z: floa
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
-            rows, buckets = present(batch["text"])
-            np.add.at(seen, (batch["toxic"].to_numpy()[rows], buckets), 1)
+            for toxic, buckets in zip(batch["toxic"], present(batch["text"])):
+                seen[toxic, buckets] += 1
         at = np.flatnonzero(seen.any(axis=0))
         yield pd.DataFrame({"bucket": at, "other": seen[0, at], "toxic": seen[1, at]})
 
@@ -114,10 +125,8 @@ def train_toxicity(labelled: DataFrame, *, max_rows: int = 20_000, least_z: floa
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, buckets = present(batch["text"], shared.value)
-            ends = np.searchsorted(rows, np.arange(1, len(batch)))
             yield pd.DataFrame({"toxic": batch["toxic"].to_numpy(),
-                                "buckets": [b.astype(np.int32) for b in np.split(buckets, ends)]})
+                                "buckets": [b.astype(np.int32) for b in present(batch["text"], shared.value)]})
 
     table = sample.mapInPandas(features, "toxic int, buckets array<int>").toArrow().combine_chunks()
     lists = table["buckets"].combine_chunks()
