@@ -99,8 +99,7 @@ def document_toxicity(spark: SparkSession, tables: str, threshold: float = 0.7)
     """How likely every document is toxic, learned from two thirds of the labelled ones."""
     docs = load_table(spark, tables, "documents")
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
-    labels = load_table(spark, tables, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, load_table(spark, tables, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity_score(docs, model).alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.grams import hashed_grams
 from feedyard.llm.sampling import bounded_sample
+from feedyard.llm.staging import stage
 
 ORDERS = (4, 5, 6)
 BITS = 18
@@ -90,16 +91,19 @@ def _fit(features: np.ndarray, ends: np.ndarray, ratios: np.ndarray, labels: np.
     return weights[:-1], float(weights[-1])
 
 
-def train_toxicity(labelled: DataFrame, *, max_rows: int = 20_000, least_z: float = 3.0,
+def train_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = 20_000, least_z: float = 3.0,
                    penalty: float = 1e-4, steps: int = 300) -> ToxicityModel:
-    """Learns from the whole texts of about ``max_rows`` rows of ``labelled`` (doc_id, text, toxic).
+    """Learns from the whole texts of ``docs`` (doc_id, text) for about ``max_rows`` rows of ``labels``.
 
-    Rows without a text or label are ignored.  N-gram counts are summed in Spark; the driver then
-    receives, for each sampled row, only the n-grams that tell the classes apart.  Without both
-    kinds of rows, every text gets the share of toxic rows as its score.
+    ``labels`` has a ``doc_id`` and ``toxic``; rows without a text or label are ignored.  The chosen
+    labels are few enough to broadcast, so texts are never shuffled.  N-gram counts are summed in
+    Spark; the driver then receives, for each chosen row, only the n-grams that tell the classes
+    apart.  Without both kinds of rows, every text gets the share of toxic rows as its score.
     """
-    known = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "text", "toxic")
-    sample = bounded_sample(known, "doc_id", max_rows).select("text", F.col("toxic").cast("int"))
+    chosen = bounded_sample(labels.where("toxic IS NOT NULL"), "doc_id", max_rows)
+    sample = stage(docs.where("text IS NOT NULL").select("doc_id", "text")
+                   .join(F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int"))), "doc_id")
+                   .select("text", "toxic"), "toxicity-sample")
     n = {int(r.toxic): r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_other = n.get(1, 0), n.get(0, 0)
 
@@ -121,7 +125,7 @@ def train_toxicity(labelled: DataFrame, *, max_rows: int = 20_000, least_z: floa
     prior = float(np.log((n_toxic + 0.5) / (n_other + 0.5)))
     if not (n_toxic and n_other and useful.any()):
         return ToxicityModel(np.zeros(1 << BITS), prior)
-    shared = labelled.sparkSession.sparkContext.broadcast(useful)
+    shared = docs.sparkSession.sparkContext.broadcast(useful)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -70,13 +70,13 @@ def test_classifiers_learn_and_take_odd_rows(spark, odd_docs, no_docs):
             for i in range(600) for lang in ["aa" if i % 2 else "bb"]]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, toxic int")
     train, test = docs.where("doc_id % 3 > 0"), docs.where("doc_id % 3 = 0")
-    languages, toxic = train_languages(train), train_toxicity(train)
+    languages, toxic = train_languages(train), train_toxicity(train, train)
     judged = test.select("lang", "toxic", predicted_language(test, languages).alias("l"),
                          toxicity_score(test, toxic).alias("s")).toPandas()
     assert (judged.lang == [r["lang_pred"] for r in judged.l]).all() and ((judged.s >= 0.7) == judged.toxic).all()
     odd = odd_docs.select("doc_id", predicted_language(odd_docs, languages)["lang_pred"].alias("l")).toPandas()
     assert set(odd.l[odd.doc_id < 3]) == {"und"}
-    blank = train_toxicity(no_docs.withColumn("toxic", F.lit(1)))
+    blank = train_toxicity(no_docs, no_docs.withColumn("toxic", F.lit(1)))
     assert odd_docs.select(toxicity_score(odd_docs, blank)).count() == odd_docs.count()
 
 
