@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from feedyard.llm.staging import stage
 ANCHOR_WORDS = 10
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BASE = 0x5851F42D4C957F2D  # odd, so that it has an inverse
-_CHUNK = 1 << 16  # windows whose anchors are looked for together
+_ROWS = 50_000  # blocks or windows that leave a Python worker together
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -46,37 +45,48 @@ def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def cut_blocks(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first window, number of windows, anchor) of each block of a text's word hashes."""
-    runs = run_hashes(words, ANCHOR_WORDS)
-    width, n = window - ANCHOR_WORDS + 1, len(words) - window + 1
-    places = np.concatenate([
-        np.arange(at, min(at + _CHUNK, n))
-        + sliding_window_view(runs[at:at + _CHUNK + width - 1], width).argmin(axis=1)[:n - at]
-        for at in range(0, n, _CHUNK)])
-    starts = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
-    return starts, np.diff(np.append(starts, n)), runs[places[starts]].view(np.int64)
+    least, seen, width = run_hashes(words, ANCHOR_WORDS), 1, window - ANCHOR_WORDS + 1
+    while seen < width:  # the least of twice as many runs each time
+        step = min(seen, width - seen)
+        least, seen = np.minimum(least[:-step], least[step:]), seen + step
+    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    return starts, np.diff(np.append(starts, len(least))), least[starts].view(np.int64)
+
+
+def _joined(parts: Iterator[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """The rows of many small tables, each given by its columns, in tables of some size."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(part["start"])
+        if rows >= _ROWS:
+            yield pd.DataFrame({c: np.concatenate([p[c] for p in held]) for c in part})
+            held, rows = [], 0
+    if held:
+        yield pd.DataFrame({c: np.concatenate([p[c] for p in held]) for c in held[0]})
 
 
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """(id, text_key, start, n): runs of ``n`` windows of a text that a smaller id has as well."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for id_, key, words in batch.itertuples(index=False):
                 starts, n, anchors = cut_blocks(words, window)
-                yield pd.DataFrame({"id": id_, "text_key": key, "start": starts, "n": n, "anchor": anchors,
-                                    "content": span_hashes(words, starts, starts + n + window - 1)})
+                yield {"id": np.full(len(n), id_), "text_key": np.full(len(n), key), "start": starts, "n": n,
+                       "anchor": anchors, "content": span_hashes(words, starts, starts + n + window - 1)}
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for id_, key, words, starts, ns, anchors in batch.itertuples(index=False):
                 at = np.concatenate([np.arange(s, s + n) for s, n in zip(starts, ns)])
-                yield pd.DataFrame({"id": id_, "text_key": key, "start": at, "anchor": np.repeat(anchors, ns),
-                                    "content": span_hashes(words, at, at + window)})
+                yield {"id": np.full(len(at), id_), "text_key": np.full(len(at), key), "start": at,
+                       "anchor": np.repeat(anchors, ns), "content": span_hashes(words, at, at + window)}
 
     identity = "id bigint, text_key bigint, start int"
     words = (docs.where("id IS NOT NULL")
              .select("id", "text_key", word_hashes(F.col("text"), fold_case=False).alias("words")))
     blocks = stage(words.where(F.size("words") >= window)
-                   .mapInPandas(cut, f"{identity}, n int, anchor bigint, content bigint"), "passage-blocks")
+                   .mapInPandas(lambda rows: _joined(cut(rows)), f"{identity}, n int, anchor bigint, content bigint"), "passage-blocks")
     references = stage(blocks.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.max("id").alias("last")),
                        "passage-references")
     varied = references.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
@@ -88,7 +98,7 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
               .agg(F.collect_list(F.struct("start", "n", "anchor")).alias("open")))
     windows = stage(words.join(partly, ["id", "text_key"])
                     .select("id", "text_key", "words", "open.start", "open.n", "open.anchor")
-                    .mapInPandas(check, f"{identity}, anchor bigint, content bigint"), "passage-edges")
+                    .mapInPandas(lambda rows: _joined(check(rows)), f"{identity}, anchor bigint, content bigint"), "passage-edges")
     earliest = stage(windows.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                      .where("first < last").drop("last"), "passage-edges")
     edges = (windows.join(earliest, ["anchor", "content"]).where("id > first")
