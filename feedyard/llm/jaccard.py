@@ -1,6 +1,6 @@
 """Joining near-duplicate documents: a chosen-path join over their word shingles.
 
-A text is the set of its runs of five words.  A sketch of 64 minimum hashes stands for the set;
+A text is the set of its runs of five words.  A sketch of 64 sampled hashes stands for the set;
 two sketches agree on a place as often as the sets overlap.  The join splits all texts on sampled
 places of their sketches, so texts that share the value there fall into one bucket, and splits
 large buckets again on further samples.  Small buckets are compared pair by pair.  Repeated runs
@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.components import components
-from feedyard.llm.shingles import grouped, run_hashes, word_hashes
+from feedyard.llm.shingles import grouped, joined, run_hashes, word_hashes
 from feedyard.llm.staging import stage
 
 SHINGLE_WORDS = 5
 PLACES = 64
-_FACTORS = np.random.default_rng(5).integers(0, 2**63, PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
-_CHUNK = 1 << 15  # shingles hashed together, so that they stay in the processor's cache
+_FACTORS = np.random.default_rng(5).integers(0, 2**31, PLACES, np.uint32) * np.uint32(2) + np.uint32(1)
+_CHUNK = 1 << 10  # shingles hashed together, so that they stay in the processor's cache
 _GROWTH = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,13 +39,11 @@ def _mixed(*parts: np.ndarray | int) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The 64 minimum hashes of a set; repeats do not matter."""
-    least = np.full(PLACES, 2**32 - 1, np.uint32)
-    for start in range(0, len(shingles), _CHUNK):
-        part = shingles[start:start + _CHUNK]
-        for i, factor in enumerate(_FACTORS):
-            least[i] = min(least[i], (part * factor).max() >> np.uint64(32) ^ np.uint64(2**32 - 1))
-    return least
+    """64 samples of a set, each the greatest of its hashes in one of 64 orders; repeats do not matter."""
+    short, greatest = (shingles >> np.uint64(32)).astype(np.uint32), np.zeros(PLACES, np.uint32)
+    for start in range(0, len(short), _CHUNK):
+        np.maximum(greatest, (_FACTORS[:, None] * short[start:start + _CHUNK]).max(axis=1), out=greatest)
+    return greatest
 
 
 def split_paths(paths: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +69,16 @@ def _clusters(linked: np.ndarray) -> np.ndarray:
         root = lower
 
 
+def _agreements(sketches: np.ndarray) -> np.ndarray:
+    """In how many places each two sketches agree."""
+    alike = np.zeros((len(sketches), len(sketches)), np.uint8)
+    step = max(1, (1 << 18) // alike.size)  # places compared together
+    for first in range(0, PLACES, step):
+        part = sketches[:, first:first + step]
+        alike += (part[:, None, :] == part[None, :, :]).sum(axis=2, dtype=np.uint8)
+    return alike
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The number of elements each two sets share."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -101,17 +109,14 @@ def _candidate_links(sketches: DataFrame, similarity: float, runs: int, bucket:
                 at, paths = split_paths(batch["path"].to_numpy().view(np.uint64), rows, similarity)
                 yield pd.DataFrame({"path": paths, "text_key": batch["text_key"].to_numpy()[at]})
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for group in grouped(batches, ["path", "low", "high"]):
-            keys = group["text_key"].to_numpy()
+            keys = group["text_key"]
             rows = np.frombuffer(b"".join(group["sketch"]), np.uint32).reshape(-1, PLACES)
-            alike = np.zeros((len(keys), len(keys)), np.uint8)
-            for place in rows.T:
-                alike += place[:, None] == place[None, :]
-            root = _clusters(alike >= enough * PLACES)
+            root = _clusters(_agreements(rows) >= enough * PLACES)
             moved = root != np.arange(len(root))
             if moved.any():
-                yield pd.DataFrame({"a": keys[moved], "b": keys[root[moved]]})
+                yield {"a": keys[moved], "b": keys[root[moved]]}
 
     every_run = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long")))
     rows, links = sketches.withColumn("path", every_run), None
@@ -122,7 +127,7 @@ def _candidate_links(sketches: DataFrame, similarity: float, runs: int, bucket:
         rows = stage(paths.join(sizes, "path").join(sketches, "text_key"), "join-buckets")
         leaves = rows if level == depth else rows.where(F.col("n") <= bucket)
         found = (in_blocks(leaves, "path", bucket).repartition("path", "low", "high")
-                 .sortWithinPartitions("path", "low", "high").mapInPandas(compare, "a bigint, b bigint"))
+                 .sortWithinPartitions("path", "low", "high").mapInPandas(lambda rows: joined(compare(rows)), "a bigint, b bigint"))
         links = found if links is None else links.union(found)
         rows = rows.where(F.col("n") > bucket)
         if level < depth and rows.isEmpty():
@@ -146,21 +151,21 @@ def in_blocks(rows: DataFrame, group: str, block: int) -> DataFrame:
 
 def _exact_links(members: DataFrame, similarity: float, block: int) -> DataFrame:
     """(text_key, links, root) for each text and block pair: its links there and one text it joins."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for group in grouped(batches, ["root", "low", "high"]):
-            keys, own = group["text_key"].to_numpy(), group["own"].to_numpy()
-            sets = [np.unique(run_hashes(w, SHINGLE_WORDS)) for w in group["words"]]
+            keys, own = group["text_key"], group["own"]
+            sets = [np.unique(run_hashes(word_hashes(t), SHINGLE_WORDS)) for t in group["folded"]]
             sizes = np.array([len(s) for s in sets])
             common = _overlaps(sets)
             linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common)
-            if group["low"].iat[0] != group["high"].iat[0]:
+            if group["low"][0] != group["high"][0]:
                 linked &= own[:, None] != own[None, :]  # pairs inside a block are judged there
             np.fill_diagonal(linked, False)
-            yield pd.DataFrame({"text_key": keys, "links": linked.sum(axis=1), "root": keys[_clusters(linked)]})
+            yield {"text_key": keys, "links": linked.sum(axis=1), "root": keys[_clusters(linked)]}
 
     return (in_blocks(members, "root", block).repartition("root", "low", "high")
             .sortWithinPartitions("root", "low", "high")
-            .mapInPandas(compare, "text_key bigint, links bigint, root bigint"))
+            .mapInPandas(lambda rows: joined(compare(rows)), "text_key bigint, links bigint, root bigint"))
 
 
 def near_duplicates(docs: DataFrame, *, text: str = "text", identity: str = "doc_id", similarity: float = 0.8,
@@ -175,15 +180,17 @@ def near_duplicates(docs: DataFrame, *, text: str = "text", identity: str = "doc
     texts are linked to nothing.  With ten runs, a pair is missed with a chance under one in a hundred.
     """
     key = F.xxhash64(F.lit("text"), F.coalesce(F.col(text), F.lit("")))
-    keyed = docs.select(F.col(identity).alias("id"), key.alias("text_key"), word_hashes(F.col(text)).alias("words"))
+    folded = F.lower(F.coalesce(F.col(text), F.lit(""))).cast("binary")
+    keyed = docs.select(F.col(identity).alias("id"), key.alias("text_key"), folded.alias("folded"))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"text_key": batch["text_key"], "sketch": [
-                sketch(run_hashes(w, SHINGLE_WORDS)).tobytes() for w in batch["words"]]})
+            shingles = [run_hashes(word_hashes(t), SHINGLE_WORDS) for t in batch["folded"]]
+            found = pd.DataFrame({"text_key": batch["text_key"], "sketch": [sketch(s).tobytes() for s in shingles]})
+            yield found[[len(s) > 0 for s in shingles]]
 
     texts = stage(keyed.groupBy("text_key").agg(F.min("id").alias("first_id")), "join-texts")
-    sketches = stage(keyed.where(F.size("words") > 0).select("text_key", "words")
+    sketches = stage(keyed.select("text_key", "folded")
                      .mapInPandas(summarise, "text_key bigint, sketch binary")
                      .dropDuplicates(["text_key"]), "join-sketches")
     maybe = stage(components(_candidate_links(sketches, similarity, runs, bucket, depth)), "join-groups")
@@ -192,7 +199,7 @@ def near_duplicates(docs: DataFrame, *, text: str = "text", identity: str = "doc
               .select("text_key", "root", "n", "first_id"))
     members = (firsts.join(keyed.withColumnRenamed("text_key", "key"),
                            F.col("first_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-               .select("text_key", "root", "n", "words").dropDuplicates(["text_key"]))
+               .select("text_key", "root", "n", "folded").dropDuplicates(["text_key"]))
     judged = stage(_exact_links(members, similarity, bucket), "join-links")
     links = judged.groupBy("text_key").agg(F.sum("links").alias("n_links"))
     classes = components(judged.select(F.col("text_key").alias("a"), F.col("root").alias("b")))

@@ -11,7 +11,6 @@ ends, a block is equal only in part.  Its windows are then checked one by one.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,28 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.shingles import run_hashes, word_hashes
+from feedyard.llm.shingles import joined, run_hashes, span_hashes, word_hashes
 from feedyard.llm.staging import stage
 
 ANCHOR_WORDS = 10
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_BASE = 0x5851F42D4C957F2D  # odd, so that it has an inverse
-_ROWS = 50_000  # blocks or windows that leave a Python worker together
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n, base, np.uint64)
-    powers[:1] = 1
-    return np.cumprod(powers, dtype=np.uint64)
-
-
-def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash for each span of words, the same wherever the span stands."""
-    words = words.astype(np.int64).view(np.uint64)
-    sums = np.append(np.uint64(0), np.cumsum(words * _powers(_BASE, len(words)), dtype=np.uint64))
-    shifted = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 2**64), len(words) + 1)[starts]
-    shifted = (shifted ^ (shifted >> np.uint64(32)) ^ (ends - starts).astype(np.uint64)) * np.uint64(_BASE)
-    return (shifted ^ (shifted >> np.uint64(29))).view(np.int64)
 
 
 def cut_blocks(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,40 +34,28 @@ def cut_blocks(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray,
     return starts, np.diff(np.append(starts, len(least))), least[starts].view(np.int64)
 
 
-def _joined(parts: Iterator[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
-    """The rows of many small tables, each given by its columns, in tables of some size."""
-    held, rows = [], 0
-    for part in parts:
-        held.append(part)
-        rows += len(part["start"])
-        if rows >= _ROWS:
-            yield pd.DataFrame({c: np.concatenate([p[c] for p in held]) for c in part})
-            held, rows = [], 0
-    if held:
-        yield pd.DataFrame({c: np.concatenate([p[c] for p in held]) for c in held[0]})
-
-
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """(id, text_key, start, n): runs of ``n`` windows of a text that a smaller id has as well."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
-            for id_, key, words in batch.itertuples(index=False):
+            for id_, key, text in batch.itertuples(index=False):
+                words = word_hashes(text)
+                if len(words) < window:
+                    continue
                 starts, n, anchors = cut_blocks(words, window)
                 yield {"id": np.full(len(n), id_), "text_key": np.full(len(n), key), "start": starts, "n": n,
-                       "anchor": anchors, "content": span_hashes(words, starts, starts + n + window - 1)}
+                       "anchor": anchors, "content": span_hashes(words, starts, starts + n + window - 1).view(np.int64)}
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
-            for id_, key, words, starts, ns, anchors in batch.itertuples(index=False):
+            for id_, key, text, starts, ns, anchors in batch.itertuples(index=False):
                 at = np.concatenate([np.arange(s, s + n) for s, n in zip(starts, ns)])
                 yield {"id": np.full(len(at), id_), "text_key": np.full(len(at), key), "start": at,
-                       "anchor": np.repeat(anchors, ns), "content": span_hashes(words, at, at + window)}
+                       "anchor": np.repeat(anchors, ns), "content": span_hashes(word_hashes(text), at, at + window).view(np.int64)}
 
     identity = "id bigint, text_key bigint, start int"
-    words = (docs.where("id IS NOT NULL")
-             .select("id", "text_key", word_hashes(F.col("text"), fold_case=False).alias("words")))
-    blocks = stage(words.where(F.size("words") >= window)
-                   .mapInPandas(lambda rows: _joined(cut(rows)), f"{identity}, n int, anchor bigint, content bigint"), "passage-blocks")
+    texts = docs.where("id IS NOT NULL").select("id", "text_key", F.col("text").cast("binary").alias("text"))
+    blocks = stage(texts.mapInPandas(lambda rows: joined(cut(rows)), f"{identity}, n int, anchor bigint, content bigint"), "passage-blocks")
     references = stage(blocks.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.max("id").alias("last")),
                        "passage-references")
     varied = references.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
@@ -96,9 +65,9 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     partly = (matched.where("id = first AND contents > 1").groupBy("id", "text_key")
               .agg(F.collect_list(F.struct("start", "n", "anchor")).alias("open")))
-    windows = stage(words.join(partly, ["id", "text_key"])
-                    .select("id", "text_key", "words", "open.start", "open.n", "open.anchor")
-                    .mapInPandas(lambda rows: _joined(check(rows)), f"{identity}, anchor bigint, content bigint"), "passage-edges")
+    windows = stage(texts.join(partly, ["id", "text_key"])
+                    .select("id", "text_key", "text", "open.start", "open.n", "open.anchor")
+                    .mapInPandas(lambda rows: joined(check(rows)), f"{identity}, anchor bigint, content bigint"), "passage-edges")
     earliest = stage(windows.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                      .where("first < last").drop("last"), "passage-edges")
     edges = (windows.join(earliest, ["anchor", "content"]).where("id > first")
@@ -122,24 +91,24 @@ def drop_repeated_passages(docs: DataFrame, *, text: str = "text", identity: str
     spans = (_repeated_windows(judged, window).groupBy("id", "text_key")
              .agg(F.collect_list(F.struct("start", "n")).alias("__spans")))
 
-    @F.pandas_udf("text string, n_words long, n_removed long")
+    @F.pandas_udf("text binary, n_words long, n_removed long")
     def keep(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
         rows = []
         for text_, start, n in zip(texts, starts, lengths):
-            words = _WORD.findall(text_ or "")
+            words = (text_ or b"").split()
             n_words = len(words)
             if start is not None and len(start):
                 edge = np.zeros(n_words + 1, np.int64)
                 np.add.at(edge, start, 1)
                 np.add.at(edge, start + n + window - 1, -1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
-            rows.append((" ".join(words), n_words, n_words - len(words)))
+            rows.append((b" ".join(words), n_words, n_words - len(words)))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     return (docs.select(*columns, key.alias("__key"))
             .join(spans.select(F.col("id").alias("__id"), F.col("text_key").alias("__text_key"), "__spans"),
                   (F.col(identity) == F.col("__id")) & (F.col("__key") == F.col("__text_key")), "left")
-            .withColumn("__kept", keep(F.col(text), F.col("__spans.start"), F.col("__spans.n")))
-            .select(*[F.col("__kept.text").alias(c) if c == text else F.col(c) for c in columns],
+            .withColumn("__kept", keep(F.col(text).cast("binary"), F.col("__spans.start"), F.col("__spans.n")))
+            .select(*[F.col("__kept.text").cast("string").alias(c) if c == text else F.col(c) for c in columns],
                     "__kept.n_words", "__kept.n_removed"))
