@@ -14,6 +14,8 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies of this kind split a text into words.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_ADJACENT_BLANKS = re.compile(r"\s\s")
+_NOT_BY_SPACE = re.compile(r"\s\s|\0")
 _KNOWN = 1_000_000  # chunks that one Python worker remembers before it starts afresh
 _TEXTS = 1024  # texts whose new words are encoded together
 
@@ -99,11 +101,11 @@ class BytePairCoder:
             else:
                 limit, right = right_rank + 0.5, self.parts[right][1]
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """Encodes distinct words by walking the trie they form: in sorted order, depth first."""
-        ids, known_fit, longest = self.ids, self.fits_after, self.longest
+        token_of, known_fit, longest = self.ids.get, self.fits_after, self.longest
         last, starts, path, encoded = [0], [0], b"", {}  # for each prefix on the path
-        for word, text in sorted((w.encode("utf-8", "replace"), w) for w in words):
+        for word, text in sorted([(w.encode("utf-8", "replace"), w) for w in words]):
             shared = 0
             for a, b in zip(path, word):
                 if a != b:
@@ -112,64 +114,75 @@ class BytePairCoder:
             del last[shared + 1:], starts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, max(-1, end - longest - 1), -1):
-                    token = ids.get(word[start:end])
+                    token = token_of(word[start:end])
                     if token is None:
                         continue
                     if start == 0:
                         break
                     edge = last[start] << 32 | token
-                    fits = known_fit.get(edge)
-                    if fits is None:
-                        fits = known_fit[edge] = self._fits(last[start], token)
-                    if fits:
+                    if edge not in known_fit:
+                        known_fit[edge] = self._fits(last[start], token)
+                    if known_fit[edge]:
                         break
                 last.append(token)
                 starts.append(start)
-            path, end, tokens = word, len(word), []
+            path, end, tokens = word, len(word), ()
             while end:
-                tokens.append(last[end])
+                tokens = (last[end], *tokens)
                 end = starts[end]
-            encoded[text] = tokens[::-1]
+            encoded[text] = tokens
         return encoded
 
-    def _chunks(self, text: str | None) -> list[str]:
-        """Parts of a text that are encoded on their own, each known by its string.
-
-        Where no two blanks are neighbours, every space starts a word, so the text can be cut
-        there and only chunks not met before need be split into words.
-        """
-        parts = [text or ""]
+    def _chunks(self, text: str) -> list[str]:
+        """The words and special tokens of a text."""
+        parts = [text]
         for special in self.special:
-            if special in parts[0]:
+            if special in text:
                 parts = [x for p in parts for piece in p.split(special) for x in (piece, special)][:-1]
-        if len(parts) > 1:
-            return [c for p in parts for c in ([p] if p in self.special else self._chunks(p))]
-        if "\0" in parts[0] or _ADJACENT_BLANKS.search(parts[0]):
-            return WORDS.findall(parts[0])
-        return parts[0].replace(" ", "\0 ").split("\0")
-
-    def _learn(self, chunks: set[str]) -> None:
-        split = {chunk: WORDS.findall(chunk) for chunk in chunks}
-        ids = self.encode_words(set().union(*split.values()))
-        encoded = [[i for word in words for i in ids[word]] for words in split.values()]
+        return [c for p in parts for c in ([p] if p in self.special else WORDS.findall(p))]
+
+    def _learn(self, chunks: list[str]) -> None:
+        split = [WORDS.findall(chunk) for chunk in chunks]
+        ids = self.encode_words({word for words in split for word in words})
         known = len(self.chunk_index)
-        self.chunk_index.update(zip(split, range(known, known + len(split))))
-        self.chunk_ids = np.concatenate([self.chunk_ids, *[np.array(e, np.int32) for e in encoded]])
-        self.chunk_lengths = np.append(self.chunk_lengths, [len(e) for e in encoded])
+        self.chunk_index.update(zip(chunks, range(known, known + len(chunks))))
+        new_ids = np.array([i for words in split for word in words for i in ids[word]], np.int32)
+        self.chunk_ids = np.concatenate([self.chunk_ids, new_ids])
+        lengths = np.array([sum([len(ids[word]) for word in words]) for words in split], np.int64)
+        self.chunk_lengths = np.concatenate([self.chunk_lengths, lengths])
+
+    def _encode_chunks(self, lists: pa.Array) -> list[np.ndarray]:
+        """The token ids of texts given as lists of chunks, each chunk encoded on its own."""
+        chunks = lists.flatten().dictionary_encode()
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.chunk_index) > _KNOWN:
+            self._forget()
+        if new := [c for c in distinct if c not in self.chunk_index]:
+            self._learn(new)
+        at = np.fromiter(map(self.chunk_index.__getitem__, distinct), np.int64, len(distinct))
+        at = at[chunks.indices.to_numpy()]
+        lengths = self.chunk_lengths[at]
+        ids = _gather(self.chunk_ids, (np.cumsum(self.chunk_lengths) - self.chunk_lengths)[at], lengths)
+        text_ends = np.append(0, np.cumsum(lengths))[lists.offsets.to_numpy()]
+        return [ids[start:end] for start, end in zip(text_ends[:-1], text_ends[1:])]
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        """The token ids of each text; a null text has none."""
-        texts, encoded = list(texts), []
+        """The token ids of each text; a null text has none.
+
+        Where no two blanks are neighbours, every space starts a word.  Such a text is cut there, and
+        only pieces not met before are split into words.
+        """
+        texts = [t or "" for t in texts]
+        encoded: list[np.ndarray] = [np.empty(0, np.int32)] * len(texts)
         for first in range(0, len(texts), _TEXTS):
-            split = [self._chunks(t) for t in texts[first:first + _TEXTS]]
-            if len(self.chunk_index) > _KNOWN:
-                self._forget()
-            if new := set().union(*split).difference(self.chunk_index):
-                self._learn(new)
-            starts = np.cumsum(self.chunk_lengths) - self.chunk_lengths
-            for chunks in split:
-                at = np.fromiter(map(self.chunk_index.__getitem__, chunks), np.int64, len(chunks))
-                encoded.append(_gather(self.chunk_ids, starts[at], self.chunk_lengths[at]))
+            here = range(first, min(first + _TEXTS, len(texts)))
+            mixed = [i for i in here if _NOT_BY_SPACE.search(texts[i]) or any(s in texts[i] for s in self.special)]
+            plain = sorted(set(here).difference(mixed))
+            marked = pc.replace_substring(pa.array([texts[i] for i in plain], pa.large_string()), " ", "\0 ")
+            words = pa.array([self._chunks(texts[i]) for i in mixed], pa.list_(pa.large_string()))
+            for rows, lists in ((plain, pc.split_pattern(marked, "\0")), (mixed, words)):
+                for row, ids in zip(rows, self._encode_chunks(lists)):
+                    encoded[row] = ids
         return encoded
 
     def decode(self, ids: np.ndarray) -> str:
