@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _NOT_BY_SPACE = re.compile(r"\s\s|\0")
-_KNOWN = 1_000_000  # chunks that one Python worker remembers before it starts afresh
+_KNOWN = 300_000  # chunks that one Python worker remembers before it starts afresh
 _TEXTS = 1024  # texts whose new words are encoded together
 
 
@@ -214,3 +214,13 @@ def decoded(ids: Column, coder: Broadcast) -> Column:
         return rows.map(coder.value.decode)
 
     return decode(ids)
+
+
+def round_trip(text: Column, coder: Broadcast) -> Column:
+    """A struct of a text's token ``ids`` and the ``text`` they stand for, encoding it once."""
+    @F.pandas_udf("ids array<int>, text string")
+    def recode(texts: pd.Series) -> pd.DataFrame:
+        ids = coder.value.encode(texts)
+        return pd.DataFrame({"ids": ids, "text": [coder.value.decode(i) for i in ids]})
+
+    return recode(text)

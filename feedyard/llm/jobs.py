@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.llm.bpe import decoded, encoded, shared_coder
+from feedyard.llm.bpe import round_trip, shared_coder
 from feedyard.llm.decontamination import leaked_questions
 from feedyard.llm.html_text import extracted_text
 from feedyard.llm.jaccard import document_classes
@@ -118,8 +118,7 @@ def document_tokens(spark: SparkSession, tables: str, vocabulary: str | None = N
     """
     coder = shared_coder(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = load_table(spark, tables, "documents")
-    tokens = docs.select("doc_id", encoded(F.col("text"), coder).alias("ids"))
-    return (tokens.select("doc_id", "ids", decoded(F.col("ids"), coder).alias("text"))
+    return (docs.select("doc_id", round_trip(F.col("text"), coder).alias("coded")).select("doc_id", "coded.*")
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                     F.sha2("text", 256).alias("decoded_sha256")))
