@@ -63,6 +63,18 @@ def test_main_text_leaves_out_furniture():
     assert main_text(None) == main_text("") == main_text("<ul><li><a href=x>only links</a></ul>") == ""
 
 
+def test_main_text_is_kept_in_wrappers_named_after_furniture():
+    article = "<article><h1>Big</h1><p>One, two, three.</p></article>"
+    for name in ("overflow-hidden", "content no-sidebar", "layout with-comments", "widget", "hidden"):
+        assert main_text(f'<div class="{name}">{article}</div><div class="site-footer">Foot, note.</div>') == (
+            "Big One, two, three.")
+    assert main_text(f"<form>{article}</form>") == "Big One, two, three."
+    assert main_text('<div class="banner"><p>One, two, three.</p></div><div class="ad-slot">Buy.</div>') == (
+        "One, two, three.")
+    assert main_text(f'{article}<div class="comments-area"><article>{"Nice, great. " * 50}</article></div>') == (
+        "Big One, two, three.")
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, odd_docs, no_docs):
     rng = random.Random(3)
     words = {"aa": ["the", "and", "with", "house"], "bb": ["der", "und", "mit", "haus"]}
