@@ -2,7 +2,8 @@
 
 Every block of text earns points for its length and commas, less the share of it that is links.
 The points pass to the elements around it, fewer with each step.  The element with the best score
-lies in the article; neighbours that score well or read like prose belong to it too.
+lies in the article.  That is the <article> or <main> around it, with neighbours that score well or
+read like prose; on a page without these, all around it but lists of links.
 """
 
 from __future__ import annotations
@@ -204,14 +205,24 @@ def main_text(html: str | None) -> str:
     best = max(range(n), key=lambda i: score[i] * prose[i])
     if not score[best] * prose[best]:
         return ""
-    beside = page.parent[best]
+    around = _around(page, best)
+    named = [i for tag in ("article", "main") for i in around if page.tag[i] == tag]
+    if named:
+        whole = next(i for i in reversed(around) if page.tag[i] == page.tag[named[0]])
+    else:
+        whole = best
+        while page.parent[whole] >= 0 and prose[page.parent[whole]] > 0.5:
+            whole = page.parent[whole]
+    beside = page.parent[whole]
     kept = [False] * n
     for element in range(n):
         above = page.parent[element]
         belongs = above == beside and prose[element] > 0.5 and (
             score[element] >= 0.2 * score[best] or page.tag[element] in _HEADINGS
             or page.tag[element] not in _SCOPES and chars[element] > 80)
-        kept[element] = element == best or above >= 0 and (kept[above] or belongs)
+        links = (not named and page.tag[element] in _SCOPES and prose[element] <= 0.5
+                 and element not in around and best not in _around(page, element))
+        kept[element] = element == whole or above >= 0 and (kept[above] and not links or belongs)
     return " ".join(text for element, text, _ in blocks if kept[element])
 
 

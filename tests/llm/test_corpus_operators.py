@@ -75,6 +75,16 @@ def test_main_text_is_kept_in_wrappers_named_after_furniture():
         "Big One, two, three.")
 
 
+def test_main_text_keeps_every_part_of_the_article():
+    rows = "".join(f"<li>Item {i}, with red, green, blue and some more words.</li>" for i in range(20))
+    parts = f"<div><h2>Head</h2><p>A lead.</p></div><p>Short.</p><div><div><ul>{rows}</ul></div></div><section><p>End.</p></section>"
+    whole = " ".join(["Head A lead. Short.", *(f"Item {i}, with red, green, blue and some more words." for i in range(20)),
+                      "End."])
+    links = "<div><a href=x>One</a> <a href=y>Two</a></div>"
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body>{links}<{tag}>{parts}</{tag}></body>") == whole
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, odd_docs, no_docs):
     rng = random.Random(3)
     words = {"aa": ["the", "and", "with", "house"], "bb": ["der", "und", "mit", "haus"]}
