@@ -2,7 +2,8 @@
 
 Both sides are turned into templates: numbers, names and units become typed slots.  Windows of ten
 template words are joined by their hash.  Where a document matches, the slots are compared: a
-question that was given new values uses one value wherever the original repeats one.
+question that was given new values uses one value wherever the original repeats one.  A copy that
+changes only some mentions of a value is found by the windows that keep theirs, if they are most.
 
 Everything here is built from Spark's own functions.
 """
@@ -52,6 +53,13 @@ def _windows(words: Column) -> Column:
                     lambda i: F.xxhash64(*[F.get(kind, i + k) for k in range(WINDOW)]))))[0]
 
 
+def _usable_windows(words: Column) -> Column:
+    """The places of an item's windows that have enough literal words."""
+    places = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0))))
+    return F.filter(F.coalesce(places, F.array().cast("array<int>")), lambda i: F.size(F.filter(
+        F.slice(words, i + 1, WINDOW), lambda w: ~_is_slot(w))) >= LEAST_LITERALS)
+
+
 def leaked_questions(docs: DataFrame, items: DataFrame, *, broadcast_windows: int = 1_000_000) -> DataFrame:
     """One row (text_key, item_id, n_windows, verbatim) for each text that holds part of an item.
 
@@ -61,11 +69,11 @@ def leaked_questions(docs: DataFrame, items: DataFrame, *, broadcast_windows: in
 
     The items' windows are broadcast up to a counted size, 16 MB by default; more are shuffled.
     """
-    item_words = items.select("item_id", template_words(F.col("text")).alias("item_words")).distinct()
-    literal = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW), lambda w: ~_is_slot(w)))
-    asked = stage(item_words.select("item_id", "item_words",
+    item_words = (items.select("item_id", template_words(F.col("text")).alias("item_words")).distinct()
+                  .withColumn("usable", _usable_windows(F.col("item_words"))))
+    asked = stage(item_words.select("item_id", "usable",
                                     F.posexplode(_windows(F.col("item_words"))).alias("item_at", "window"))
-                  .where(literal >= LEAST_LITERALS), "benchmark-windows")
+                  .where(F.array_contains("usable", F.col("item_at"))), "benchmark-windows")
     windows = asked.select("window", "item_id", "item_at")
     if windows.count() <= broadcast_windows:
         windows = F.broadcast(windows)
@@ -83,11 +91,15 @@ def leaked_questions(docs: DataFrame, items: DataFrame, *, broadcast_windows: in
         F.sequence(at, at + WINDOW - 1), lambda i: F.struct(
             F.get("item_words", i).alias("asked"), F.get("words", i + F.col("shift")).alias("found"))))))
     values = F.filter("pairs", lambda p: _is_slot(p["asked"]))
+    unchanged = F.size(F.filter("item_ats", lambda at: F.slice("item_words", at + 1, WINDOW)
+                                == F.slice("words", at + F.col("shift") + 1, WINDOW)))
     compared = stage(found.join(texts, "text_key").join(item_words, "item_id")
-                     .select("text_key", "item_id", F.size("item_ats").alias("n"), pairs.alias("pairs")),
+                     .select("text_key", "item_id", F.size("item_ats").alias("n"), pairs.alias("pairs"),
+                             (2 * unchanged > F.size("usable")).alias("mostly_unchanged")),
                      "benchmark-slots")
     return (compared.withColumn("values", values)
-            .where(F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["asked"]))))
+            .where(F.col("mostly_unchanged") | (
+                F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["asked"])))))
             .groupBy("text_key", "item_id")
             .agg(F.max("n").alias("n_windows"),
                  F.max(F.forall("values", lambda p: p["asked"] == p["found"])).alias("verbatim")))

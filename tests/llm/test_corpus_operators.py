@@ -176,3 +176,16 @@ def test_questions_with_new_values_are_leaks(spark, odd_docs, no_docs):
     assert without_leaks(odd_docs, items).count() == odd_docs.count()
     assert without_leaks(no_docs, items).count() == leaked_questions(docs, no_docs.select(
         F.col("doc_id").alias("item_id"), "text")).count() == 0
+
+
+def _leaks(spark, texts, questions):
+    """The (text, question) numbers and whether the values are the question's."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    leaks = leaked_questions(docs, spark.createDataFrame(list(enumerate(questions)), "item_id int, text string"))
+    return {(r.doc_id, r.item_id): r.verbatim
+            for r in docs.join(leaks, F.xxhash64("text") == leaks.text_key).collect()}
+
+
+def test_a_copy_with_one_changed_mention_is_a_leak(spark):
+    asked = " ".join(f"{w} and then Tom goes on to the {w} shop with 5 others" for w in ("red", "green", "blue", "old"))
+    assert _leaks(spark, [asked.replace("blue and then Tom", "blue and then Anna")], [asked]) == {(0, 0): False}
