@@ -19,9 +19,14 @@ WINDOW = 10
 #: Words of a window that must be literal, so that a table of numbers is not a question.
 LEAST_LITERALS = 5
 #: Units that are slots when they follow a number.
-UNITS = ("mm", "cm", "m", "km", "in", "ft", "yd", "mi", "miles", "metres", "meters", "mg", "g", "kg", "lb", "oz",
-         "ml", "l", "litres", "liters", "ms", "s", "sec", "seconds", "min", "minutes", "h", "hours", "days", "weeks",
-         "months", "years", "mph", "kmh", "usd", "eur", "dollars", "euros", "cents", "percent")
+UNITS = tuple(
+    "mm cm m km in ft yd mi mg g kg lb lbs oz ml cl l ms s sec secs min mins h hr hrs mph kph kmh kb mb gb tb "
+    "usd eur gbp inch inches foot feet stone pence penny percent celsius fahrenheit hertz century centuries".split()
+) + tuple(
+    f"{unit}s?" for unit in
+    "millimetre millimeter centimetre centimeter metre meter kilometre kilometer yard mile acre hectare "
+    "milligram gram kilogram kilo ton tonne pound ounce millilitre milliliter litre liter gallon pint quart cup "
+    "millisecond second minute hour day week month year decade dollar euro cent degree watt kilowatt volt byte".split())
 _NUMBER, _NAME, _UNIT = "\x01", "\x02", "\x03"  # stand before a slot's value
 _IGNORED = "\t\n\x0b\f\r.,;:!?\"'()[]{}*"
 
@@ -29,11 +34,14 @@ _IGNORED = "\t\n\x0b\f\r.,;:!?\"'()[]{}*"
 def template_words(text: Column) -> Column:
     """The lower-cased words of a text without punctuation; a slot's value follows its type's mark.
 
-    A number starts with a digit.  A name is a capitalised word inside a sentence.
+    A number starts with a digit or its sign; a currency sign before it is a unit.  Every capitalised
+    word counts as a name, so that a word's type does not depend on the text before it.
     """
     marked = F.translate(F.coalesce(text, F.lit("")), _NUMBER + _NAME + _UNIT, "")
-    marked = F.regexp_replace(marked, r"(\p{Lu})(?<=[\p{L}\p{N},;] .)(\p{L}+)", f"{_NAME}$1$2")
+    marked = F.regexp_replace(marked, r"(\p{Lu})(?<![\p{L}\p{N}].)(\p{L}+)", f"{_NAME}$1$2")
+    marked = F.regexp_replace(marked, r"([-+\u2212]?\p{Sc})(?=[-+\u2212]?\d)", f" {_UNIT}$1 ")
     marked = F.regexp_replace(marked, r"(\d)(?<![\p{L}\p{N}.,].)([\d.,:/]*)", f"{_NUMBER}$1$2")
+    marked = F.regexp_replace(marked, rf"([-+\u2212]){_NUMBER}(?<![\p{{L}}\p{{N}}]..)", f"{_NUMBER}$1")
     marked = F.regexp_replace(marked, rf"({_NUMBER}\S* )({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1{_UNIT}$2")
     spaced = F.translate(F.lower(marked), _IGNORED, " " * 5)  # blanks part words, the rest is dropped
     return F.array_remove(F.split(spaced, " "), "")

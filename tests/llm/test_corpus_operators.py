@@ -189,3 +189,13 @@ def _leaks(spark, texts, questions):
 def test_a_copy_with_one_changed_mention_is_a_leak(spark):
     asked = " ".join(f"{w} and then Tom goes on to the {w} shop with 5 others" for w in ("red", "green", "blue", "old"))
     assert _leaks(spark, [asked.replace("blue and then Tom", "blue and then Anna")], [asked]) == {(0, 0): False}
+
+
+def test_common_names_amounts_and_units_can_change(spark):
+    pairs = [("Tom has 5 apples. Tom buys 3 more. Tom eats 2 apples now.", "Tom", "Anna"),
+             ("She pays $15 for the old book and then $15 for the new one.", "$15", "\u00a37"),
+             ("At night it was -5 outside and the wind was very cold there.", "-5", "12"),
+             ("He walks 5 kilometers to the shop and then rests for 1 hour there.", "5 kilometers", "1 mile"),
+             ("The bag holds 9 pounds of rice and was 4 feet from us.", "4 feet", "3 inches")]
+    found = _leaks(spark, [asked.replace(old, new) for asked, old, new in pairs], [asked for asked, _, _ in pairs])
+    assert found == {(i, i): False for i in range(len(pairs))}
