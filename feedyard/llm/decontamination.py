@@ -5,6 +5,9 @@ template words are joined by their hash.  Where a document matches, the slots ar
 question that was given new values uses one value wherever the original repeats one.  A copy that
 changes only some mentions of a value is found by the windows that keep theirs, if they are most.
 
+Questions too short for a window, or with few words besides slots, are sought as they are: their first
+ten words with all values are joined by hash, then the whole question is compared.
+
 Everything here is built from Spark's own functions.
 """
 
@@ -28,6 +31,10 @@ UNITS = tuple(
     "milligram gram kilogram kilo ton tonne pound ounce millilitre milliliter litre liter gallon pint quart cup "
     "millisecond second minute hour day week month year decade dollar euro cent degree watt kilowatt volt byte".split())
 _NUMBER, _NAME, _UNIT = "\x01", "\x02", "\x03"  # stand before a slot's value
+#: Scripts written without spaces; each of their characters counts as a word of an exact search.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_EXACT_WORD = (rf"\p{{N}}+(?:[.,:]\p{{N}}+)*|[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+"
+               r"|[\p{Sm}\p{Sc}%/-]|(?<=[\p{N} ])\*(?=[\p{N} ])")
 _IGNORED = "\t\n\x0b\f\r.,;:!?\"'()[]{}*"
 
 
@@ -51,14 +58,20 @@ def _is_slot(word: Column) -> Column:
     return word < "\x04"
 
 
+def _runs(hashes: Column, length: int) -> Column:
+    """The hash of every run of ``length`` hashes."""
+    return F.when(
+        F.size(hashes) >= length,
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size(hashes) - length, F.lit(0))),
+                    lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(length)]))
+    ).otherwise(F.array().cast("array<bigint>"))
+
+
 def _windows(words: Column) -> Column:
     """The hash of every run of ten template words, whatever the values in its slots."""
     kinds = F.transform(words, lambda w: F.when(_is_slot(w), F.xxhash64(F.left(w, F.lit(1))))
                         .otherwise(F.xxhash64(w)))
-    return F.transform(F.array(kinds), lambda kind: F.when(
-        F.size(kind) >= WINDOW,
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size(kind) - WINDOW, F.lit(0))),
-                    lambda i: F.xxhash64(*[F.get(kind, i + k) for k in range(WINDOW)]))))[0]
+    return F.transform(F.array(kinds), lambda kind: _runs(kind, WINDOW))[0]
 
 
 def _usable_windows(words: Column) -> Column:
@@ -68,12 +81,50 @@ def _usable_windows(words: Column) -> Column:
         F.slice(words, i + 1, WINDOW), lambda w: ~_is_slot(w))) >= LEAST_LITERALS)
 
 
+def _exact_words(text: Column) -> Column:
+    """The lower-cased words, numbers and signs of a text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_EXACT_WORD), F.lit(0))
+
+
+def _exact_leaks(docs: DataFrame, items: DataFrame, broadcast_windows: int) -> DataFrame | None:
+    """The (text_key, item_id) of texts with a whole item that windows can miss; None without such items.
+
+    These items have no usable window, or none without names, which a copy in small letters lacks.
+    """
+    words = F.col("template")
+    found_by_window = F.exists(_usable_windows(words), lambda i: ~F.exists(
+        F.slice(words, i + 1, WINDOW), lambda w: F.startswith(w, F.lit(_NAME))))
+    asked = stage(
+        items.select("item_id", "text", template_words(F.col("text")).alias("template")).where(~found_by_window)
+        .select("item_id", _exact_words(F.col("text")).alias("asked")).where(F.size("asked") > 0).distinct()
+        .select("item_id", "asked", F.least(F.size("asked"), F.lit(WINDOW)).alias("length")), "benchmark-exact")
+    lengths = sorted(r.length for r in asked.select("length").distinct().collect())  # ten at most
+    if not lengths:
+        return None
+    hashes = lambda words: F.transform(words, lambda w: F.xxhash64(w))
+    openings = asked.select("item_id", "asked", F.coalesce(*[
+        F.when(F.col("length") == n, _runs(hashes(F.slice("asked", 1, n)), n)[0]) for n in lengths]).alias("run"))
+    if openings.count() <= broadcast_windows:
+        openings = F.broadcast(openings)
+    key = F.xxhash64("text").alias("text_key")
+    runs = F.transform(F.array(hashes(_exact_words(F.col("text")))), lambda h: F.array_distinct(
+        F.flatten(F.array(*[_runs(h, n) for n in lengths]))))[0]
+    found = stage(docs.where("text IS NOT NULL").select(key, F.explode(runs).alias("run"))
+                  .join(openings, "run").select("text_key", "item_id", "asked").distinct(), "benchmark-exact-matches")
+    texts = (docs.select(key, "text").join(found.select("text_key").distinct(), "text_key", "left_semi")
+             .dropDuplicates(["text_key"]).select("text_key", _exact_words(F.col("text")).alias("words")))
+    spaced = lambda words: F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    return (found.join(texts, "text_key").where(F.contains(spaced("words"), spaced("asked")))
+            .select("text_key", "item_id").distinct())
+
+
 def leaked_questions(docs: DataFrame, items: DataFrame, *, broadcast_windows: int = 1_000_000) -> DataFrame:
     """One row (text_key, item_id, n_windows, verbatim) for each text that holds part of an item.
 
     ``docs`` has a ``text``, ``items`` an ``item_id`` and a ``text``; ``text_key`` is the text's
     xxhash64, so copies are judged once.  ``n_windows`` of the item's windows occur; ``verbatim`` says
-    whether all slots keep their values.  Null texts and those of under ten words match nothing.
+    whether all slots keep their values.  An item found as a whole counts as one window.  Null texts
+    match nothing.
 
     The items' windows are broadcast up to a counted size, 16 MB by default; more are shuffled.
     """
@@ -105,12 +156,16 @@ def leaked_questions(docs: DataFrame, items: DataFrame, *, broadcast_windows: in
                      .select("text_key", "item_id", F.size("item_ats").alias("n"), pairs.alias("pairs"),
                              (2 * unchanged > F.size("usable")).alias("mostly_unchanged")),
                      "benchmark-slots")
-    return (compared.withColumn("values", values)
-            .where(F.col("mostly_unchanged") | (
+    leaks = (compared.withColumn("values", values)
+             .where(F.col("mostly_unchanged") | (
                 F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["asked"])))))
-            .groupBy("text_key", "item_id")
-            .agg(F.max("n").alias("n_windows"),
-                 F.max(F.forall("values", lambda p: p["asked"] == p["found"])).alias("verbatim")))
+            .select("text_key", "item_id", "n",
+                    F.forall("values", lambda p: p["asked"] == p["found"]).alias("same")))
+    exact = _exact_leaks(docs, items, broadcast_windows)
+    if exact is not None:
+        leaks = leaks.unionByName(exact.select("text_key", "item_id", F.lit(1).alias("n"), F.lit(True).alias("same")))
+    return (leaks.groupBy("text_key", "item_id")
+            .agg(F.max("n").alias("n_windows"), F.max("same").alias("verbatim")))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -199,3 +199,12 @@ def test_common_names_amounts_and_units_can_change(spark):
              ("The bag holds 9 pounds of rice and was 4 feet from us.", "4 feet", "3 inches")]
     found = _leaks(spark, [asked.replace(old, new) for asked, old, new in pairs], [asked for asked, _, _ in pairs])
     assert found == {(i, i): False for i in range(len(pairs))}
+
+
+def test_short_questions_are_found_as_a_whole(spark):
+    asked = ["What is the capital of France?", "Add 7 12 3 5 8 4 9 6 11 and 2.", "\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\uff1f",
+             "How many legs do three cats and two birds have?"]
+    texts = [f"Well, {question} Nobody knows." for question in asked]
+    texts[2] = f"\u8bf7\u95ee{asked[2]}\u8c22\u8c22"
+    others = ["What is the capital of Spain?", "Add 7 12 3 5 8 4 9 6 11 and 3.", None, "", asked[3].lower()]
+    assert _leaks(spark, texts + others, asked) == {(i, i): True for i in range(4)} | {(8, 3): True}
