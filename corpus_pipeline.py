@@ -21,8 +21,13 @@ from feedyard.sources.tables import load_table
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose text has no letters, so that no language can be told."""
+    """Drops documents whose text has no letters, so that no language can be told.
+
+    All others stay, also if no document names its language and none can be learned.
+    """
     model = train_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("__language", predicted_language(docs, model))
     return found.where(F.col("__language.lang_pred") != UNKNOWN).drop("__language")
 

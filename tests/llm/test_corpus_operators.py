@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import in_a_known_language
 from feedyard.llm.bpe import BytePairCoder
 from feedyard.llm.components import components
 from feedyard.llm.decontamination import leaked_questions, without_leaks
@@ -208,3 +209,9 @@ def test_short_questions_are_found_as_a_whole(spark):
     texts[2] = f"\u8bf7\u95ee{asked[2]}\u8c22\u8c22"
     others = ["What is the capital of Spain?", "Add 7 12 3 5 8 4 9 6 11 and 3.", None, "", asked[3].lower()]
     assert _leaks(spark, texts + others, asked) == {(i, i): True for i in range(4)} | {(8, 3): True}
+
+
+def test_documents_that_name_no_language_stay(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = in_a_known_language(spark, unlabelled, "")
+    assert kept.count() == odd_docs.where("text IS NOT NULL AND trim(BOTH ' \n' FROM text) != ''").count() > 0
