@@ -38,6 +38,7 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 
     In the edited text, the next document's opening replaces the last quarter.  The last column
     counts the other fingerprints of the corpus that differ from a document's in up to 3 bits.
+    A repeated row of the table is fingerprinted once and returned as often as it occurs.
     """
     docs = load_table(spark, tables, "documents").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -49,11 +50,11 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     versions = (
         docs.join(openings, docs.doc_id.eqNullSafe(openings.id), "left")
         .withColumn("edited", edited)
-        .select("doc_id", F.length("text").cast("long").alias("n_chars"),
+        .select("doc_id", F.xxhash64("text").alias("text_key"), F.length("text").cast("long").alias("n_chars"),
                 F.sha2("edited", 256).alias("edited_sha256"),
                 F.posexplode(F.array("text", "edited")).alias("version", "text")))
     printed = stage(
-        fingerprints(versions, "text").groupBy("doc_id", "n_chars", "edited_sha256")
+        fingerprints(versions, "text").groupBy("doc_id", "text_key", "n_chars", "edited_sha256")
         .agg(F.max(F.expr("CASE version WHEN 0 THEN fingerprint END")).alias("own"),
              F.max(F.expr("CASE version WHEN 1 THEN fingerprint END")).alias("after_edit")),
         "fingerprints")
@@ -64,8 +65,13 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     prints = printed.select(F.col("own").alias("fingerprint"))
     near = (near_fingerprints(prints, prints).groupBy("query")
             .agg((F.count("*") - 1).alias("near_fingerprints")))
+    repeated = (docs.groupBy(F.col("doc_id").alias("repeated_id"), F.xxhash64("text").alias("repeated_key"))
+                .agg(F.count("*").alias("copies")).where("copies > 1"))
     return (printed.join(after, printed.doc_id.eqNullSafe(after.id))
             .join(near, F.col("own") == F.col("query"))
+            .join(repeated, printed.doc_id.eqNullSafe(repeated.repeated_id)
+                  & (printed.text_key == repeated.repeated_key), "left")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))))
             .select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
                     as_text(F.col("after_edit")).alias("edited_fingerprint"),
                     likeness(F.col("own"), F.col("after_edit")).alias("near_edited"),

@@ -12,6 +12,7 @@ from feedyard.llm.components import components
 from feedyard.llm.decontamination import leaked_questions, without_leaks
 from feedyard.llm.html_text import main_text
 from feedyard.llm.jaccard import document_classes
+from feedyard.llm.jobs import document_fingerprints
 from feedyard.llm.language import predicted_language, train_languages
 from feedyard.llm.line_dedup import drop_repeated_lines
 from feedyard.llm.passages import drop_repeated_passages
@@ -215,3 +216,9 @@ def test_documents_that_name_no_language_stay(spark, odd_docs):
     unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     kept = in_a_known_language(spark, unlabelled, "")
     assert kept.count() == odd_docs.where("text IS NOT NULL AND trim(BOTH ' \n' FROM text) != ''").count() > 0
+
+
+def test_repeated_rows_have_a_fingerprint_each(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_fingerprints(spark, str(tmp_path))
+    assert Counter(r.doc_id for r in found.collect()) == Counter(r.doc_id for r in odd_docs.collect())
