@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.bpe import round_trip, shared_coder
 from feedyard.llm.decontamination import leaked_questions
+from feedyard.llm.host_rules import text_measures, with_host_verdicts
 from feedyard.llm.html_text import extracted_text
 from feedyard.llm.jaccard import document_classes
 from feedyard.llm.language import predicted_language, train_languages
 from feedyard.llm.line_dedup import drop_repeated_lines
 from feedyard.llm.passages import drop_repeated_passages
+from feedyard.llm.periodic import collapsed_runs
 from feedyard.llm.sharding import shard_documents, stored_bytes
 from feedyard.llm.simhash import as_text, fingerprints, following_ids, likeness, near_fingerprints
 from feedyard.llm.staging import stage
@@ -148,3 +150,24 @@ def documents_without_repeated_passages(spark: SparkSession, tables: str) -> Dat
     """What is left of every document without the passages of 50 words that earlier ones have."""
     kept = drop_repeated_passages(load_table(spark, tables, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def host_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents pass the quality rules, given also how other documents of their host do."""
+    measured = stage(load_table(spark, tables, "documents")
+                     .select("doc_id", "source", text_measures(F.col("text")).alias("measures"))
+                     .select("doc_id", "source", "measures.*"), "text-measures")
+    return with_host_verdicts(measured).drop("source")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For each of ``docs`` (doc_id, text): its longest periodic run, and digests of all runs and of what is left."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (docs.select("doc_id", collapsed_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+            .withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+                    F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+                    F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
