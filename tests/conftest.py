@@ -11,11 +11,6 @@ sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
-def data_dir(name: str) -> str:
-    """A table folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="feedyard-tests-")

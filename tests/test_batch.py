@@ -1,7 +1,6 @@
 """The scheduled batch run: same reports as the standalone queries, safe to rerun."""
 
-from compare import norm
-from conftest import data_dir
+from compare import data_dir, norm
 
 from feedyard.feeds import FEEDS, TOPIC_TABLES
 from feedyard.plans import batch, jobs

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_dir
+from compare import data_dir
 
 from feedyard.plans import jobs
 

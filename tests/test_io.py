@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 import pytest
-from conftest import data_dir
+from compare import data_dir
 from pyspark.sql import functions as F
 
 from feedyard.feeds import FEEDS, SOURCE_TABLES

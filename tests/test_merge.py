@@ -5,8 +5,7 @@ import os
 from pathlib import Path
 
 import pytest
-from compare import norm
-from conftest import data_dir
+from compare import data_dir, norm
 from pyspark.sql import functions as F
 
 from feedyard.feeds import FEEDS

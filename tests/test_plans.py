@@ -1,7 +1,7 @@
 """Physical plans: no Python evaluation, no Cartesian products, pushdown and top-k."""
 
 import pytest
-from conftest import data_dir
+from compare import data_dir
 
 from feedyard.feeds import FEEDS
 from feedyard.plans import jobs

@@ -1,8 +1,7 @@
 """Every query with reference SQL returns the same rows as DuckDB over the same tables."""
 
 import pytest
-from compare import diff, duck, rows_of_duck, rows_of_spark
-from conftest import data_dir
+from compare import data_dir, diff, duck, rows_of_duck, rows_of_spark
 
 from feedyard.plans import jobs
 from feedyard.plans.reference_sql import reference_sql

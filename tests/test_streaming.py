@@ -4,8 +4,7 @@ import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from compare import norm
-from conftest import data_dir
+from compare import data_dir, norm
 from pyspark.sql import functions as F
 
 from feedyard.operators.cleaning import clean_feed
