@@ -11,9 +11,9 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
+from hashlib import sha256
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -21,12 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.llm.words import slices
+
 #: How byte-level vocabularies of this kind split a text into words.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _NOT_BY_SPACE = re.compile(r"\s\s|\0")
 _KNOWN = 300_000  # chunks that one Python worker remembers before it starts afresh
 _TEXTS = 1024  # texts whose new words are encoded together
+_SLICE_BYTES = 1 << 20  # of texts whose tokens are held together
 
 
 def _byte_characters() -> dict[str, int]:
@@ -101,10 +104,20 @@ class BytePairCoder:
             else:
                 limit, right = right_rank + 0.5, self.parts[right][1]
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Encodes distinct words by walking the trie they form: in sorted order, depth first."""
         token_of, known_fit, longest = self.ids.get, self.fits_after, self.longest
         last, starts, path, encoded = [0], [0], b"", {}  # for each prefix on the path
+
+        def follows(start: int, token: int | None) -> bool:
+            """Whether a token can end a prefix in which it starts at ``start``."""
+            if token is None or not start:
+                return token is not None
+            edge = last[start] << 32 | token
+            if edge not in known_fit:
+                known_fit[edge] = self._fits(last[start], token)
+            return known_fit[edge]
+
         for word, text in sorted([(w.encode("utf-8", "replace"), w) for w in words]):
             shared = 0
             for a, b in zip(path, word):
@@ -112,25 +125,21 @@ class BytePairCoder:
                     break
                 shared += 1
             del last[shared + 1:], starts[shared + 1:]
+            start = starts[shared]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - 1, max(-1, end - longest - 1), -1):
-                    token = token_of(word[start:end])
-                    if token is None:
-                        continue
-                    if start == 0:
-                        break
-                    edge = last[start] << 32 | token
-                    if edge not in known_fit:
-                        known_fit[edge] = self._fits(last[start], token)
-                    if known_fit[edge]:
-                        break
+                token = token_of(word[start:end])  # the last token goes on, most often
+                if not follows(start, token):
+                    for start in range(end - 1, max(-1, end - longest - 1), -1):
+                        token = token_of(word[start:end])
+                        if follows(start, token):
+                            break
                 last.append(token)
                 starts.append(start)
-            path, end, tokens = word, len(word), ()
+            path, end, tokens = word, len(word), []
             while end:
-                tokens = (last[end], *tokens)
+                tokens.append(last[end])
                 end = starts[end]
-            encoded[text] = tokens
+            encoded[text] = tokens[::-1]
         return encoded
 
     def _chunks(self, text: str) -> list[str]:
@@ -142,13 +151,20 @@ class BytePairCoder:
         return [c for p in parts for c in ([p] if p in self.special else WORDS.findall(p))]
 
     def _learn(self, chunks: list[str]) -> None:
+        """Remembers the token ids of new chunks; words that are chunks met before are not encoded again."""
         split = [WORDS.findall(chunk) for chunk in chunks]
-        ids = self.encode_words({word for words in split for word in words})
-        known = len(self.chunk_index)
-        self.chunk_index.update(zip(chunks, range(known, known + len(chunks))))
-        new_ids = np.array([i for words in split for word in words for i in ids[word]], np.int32)
-        self.chunk_ids = np.concatenate([self.chunk_ids, new_ids])
+        words = {word for words in split for word in words}
+        known = words.intersection(self.chunk_index)
+        ids = self.encode_words(words - known)
+        ends = np.cumsum(self.chunk_lengths)
+        for word in known:
+            end = ends[self.chunk_index[word]]
+            ids[word] = self.chunk_ids[end - self.chunk_lengths[self.chunk_index[word]]:end].tolist()
+        first = len(self.chunk_index)
+        self.chunk_index.update(zip(chunks, range(first, first + len(chunks))))
         lengths = np.array([sum([len(ids[word]) for word in words]) for words in split], np.int64)
+        new_ids = np.fromiter((i for words in split for word in words for i in ids[word]), np.int32, lengths.sum())
+        self.chunk_ids = np.concatenate([self.chunk_ids, new_ids])
         self.chunk_lengths = np.concatenate([self.chunk_lengths, lengths])
 
     def _encode_chunks(self, lists: pa.Array) -> list[np.ndarray]:
@@ -198,29 +214,43 @@ def shared_coder(spark: SparkSession, vocabulary_file: str) -> Broadcast:
         return spark.sparkContext.broadcast(BytePairCoder(f.read()))
 
 
+def _encode_lists(coder: BytePairCoder, texts: pa.Array) -> pa.Array:
+    ids = coder.encode(texts.to_pylist())
+    offsets = np.append(0, np.cumsum([len(i) for i in ids]))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))
+
+
 def encoded(text: Column, coder: Broadcast) -> Column:
     """The token ids of a text; none for a null or empty one.  Special tokens in it count as such."""
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(coder.value.encode(texts))
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_encode_lists(coder.value, part) for part in slices(texts, _SLICE_BYTES)])
 
     return encode(text)
 
 
 def decoded(ids: Column, coder: Broadcast) -> Column:
     """The text that token ids stand for."""
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        return rows.map(coder.value.decode)
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        return pa.array([coder.value.decode(row.values.to_numpy()) if row.is_valid else None for row in rows], pa.string())
 
     return decode(ids)
 
 
 def round_trip(text: Column, coder: Broadcast) -> Column:
-    """A struct of a text's token ``ids`` and the ``text`` they stand for, encoding it once."""
-    @F.pandas_udf("ids array<int>, text string")
-    def recode(texts: pd.Series) -> pd.DataFrame:
-        ids = coder.value.encode(texts)
-        return pd.DataFrame({"ids": ids, "text": [coder.value.decode(i) for i in ids]})
+    """A struct that tells what encoding a text gives and whether decoding restores it.
+
+    It has ``n_tokens``, ``ids_sha256`` of the ids joined by commas and ``decoded_sha256`` of the decoded
+    text.  Only a few texts are held at a time, and neither ids nor texts leave the worker.
+    """
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def recode(texts: pa.Array) -> pa.Array:
+        rows = []
+        for part in slices(texts, _SLICE_BYTES):
+            rows += [(len(ids), sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(),
+                      sha256(coder.value.decode(ids).encode()).hexdigest()) for ids in coder.value.encode(part.to_pylist())]
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))]
+        return pa.StructArray.from_arrays(columns, names=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return recode(text)

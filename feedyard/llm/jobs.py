@@ -126,10 +126,7 @@ def document_tokens(spark: SparkSession, tables: str, vocabulary: str | None = N
     """
     coder = shared_coder(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = load_table(spark, tables, "documents")
-    return (docs.select("doc_id", round_trip(F.col("text"), coder).alias("coded")).select("doc_id", "coded.*")
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                    F.sha2("text", 256).alias("decoded_sha256")))
+    return docs.select("doc_id", round_trip(F.col("text"), coder).alias("coded")).select("doc_id", "coded.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
