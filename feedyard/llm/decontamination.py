@@ -35,6 +35,7 @@ _NUMBER, _NAME, _UNIT = "\x01", "\x02", "\x03"  # stand before a slot's value
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 _EXACT_WORD = (rf"\p{{N}}+(?:[.,:]\p{{N}}+)*|[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+"
                r"|[\p{Sm}\p{Sc}%/-]|(?<=[\p{N} ])\*(?=[\p{N} ])")
+_FIRST_WORDS = 1 << 16  # slots for the first words of items; more items only fill more of them
 _IGNORED = "\t\n\x0b\f\r.,;:!?\"'()[]{}*"
 
 
@@ -107,8 +108,13 @@ def _exact_leaks(docs: DataFrame, items: DataFrame, broadcast_windows: int) -> D
     if openings.count() <= broadcast_windows:
         openings = F.broadcast(openings)
     key = F.xxhash64("text").alias("text_key")
-    runs = F.transform(F.array(hashes(_exact_words(F.col("text")))), lambda h: F.array_distinct(
-        F.flatten(F.array(*[_runs(h, n) for n in lengths]))))[0]
+    slot = lambda word_hash: F.pmod(word_hash, F.lit(_FIRST_WORDS)).cast("int")
+    first = {r[0] for r in asked.select(slot(F.xxhash64(F.get("asked", F.lit(0))))).distinct().collect()}
+    opens = F.lit(bytearray(i in first for i in range(_FIRST_WORDS)))  # only such words can start an item
+    runs = F.transform(F.array(hashes(_exact_words(F.col("text")))), lambda h: F.array_distinct(F.flatten(F.transform(
+        F.filter(F.sequence(F.lit(0), F.size(h)),
+                 lambda i: F.substr(opens, slot(F.get(h, i)) + 1, F.lit(1)) == F.lit(bytearray([1]))),
+        lambda i: F.array(*[F.xxhash64(*[F.get(h, i + k) for k in range(n)]) for n in lengths])))))[0]
     found = stage(docs.where("text IS NOT NULL").select(key, F.explode(runs).alias("run"))
                   .join(openings, "run").select("text_key", "item_id", "asked").distinct(), "benchmark-exact-matches")
     texts = (docs.select(key, "text").join(found.select("text_key").distinct(), "text_key", "left_semi")
