@@ -63,8 +63,8 @@ def _runs(hashes: Column, length: int) -> Column:
     """The hash of every run of ``length`` hashes."""
     return F.when(
         F.size(hashes) >= length,
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size(hashes) - length, F.lit(0))),
-                    lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(length)]))
+        F.transform(F.sequence(F.lit(1), F.greatest(F.size(hashes) - length + 1, F.lit(1))),
+                    lambda i: F.xxhash64(F.slice(hashes, i, length)))
     ).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -114,7 +114,7 @@ def _exact_leaks(docs: DataFrame, items: DataFrame, broadcast_windows: int) -> D
     runs = F.transform(F.array(hashes(_exact_words(F.col("text")))), lambda h: F.array_distinct(F.flatten(F.transform(
         F.filter(F.sequence(F.lit(0), F.size(h)),
                  lambda i: F.substr(opens, slot(F.get(h, i)) + 1, F.lit(1)) == F.lit(bytearray([1]))),
-        lambda i: F.array(*[F.xxhash64(*[F.get(h, i + k) for k in range(n)]) for n in lengths])))))[0]
+        lambda i: F.array(*[F.xxhash64(F.slice(h, i + 1, n)) for n in lengths])))))[0]
     found = stage(docs.where("text IS NOT NULL").select(key, F.explode(runs).alias("run"))
                   .join(openings, "run").select("text_key", "item_id", "asked").distinct(), "benchmark-exact-matches")
     texts = (docs.select(key, "text").join(found.select("text_key").distinct(), "text_key", "left_semi")

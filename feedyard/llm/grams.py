@@ -13,8 +13,8 @@ _MIX = np.uint32(0x9E3779B1)  # 2**32 divided by the golden ratio: spreads close
 
 @cache
 def _letters() -> np.ndarray:
-    """Whether each code point of the basic plane is a letter."""
-    return np.array([chr(c).isalpha() for c in range(1 << 16)])
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def _pieces(texts: Iterable[str | None], overlap: int) -> Iterator[list[tuple[int, str]]]:
@@ -44,7 +44,7 @@ def hashed_grams(texts: Iterable[str | None], orders: tuple[int, ...], bits: int
         codes = np.frombuffer("".join(p for _, p in group).encode("utf-32-le", "surrogatepass"),
                               np.uint32)
         rows = np.repeat(np.array([r for r, _ in group], np.int32), [len(p) for _, p in group])
-        letter = _letters()[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+        letter = _letters()[codes]
         keep = letter.copy()
         keep[1:] |= letter[:-1]
         keep[:-1] |= letter[1:] & (rows[:-1] != np.roll(rows, 1)[:-1])

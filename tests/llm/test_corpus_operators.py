@@ -100,6 +100,8 @@ def test_classifiers_learn_and_take_odd_rows(spark, odd_docs, no_docs):
     assert (judged.lang == [r["lang_pred"] for r in judged.l]).all() and ((judged.s >= 0.7) == judged.toxic).all()
     odd = odd_docs.select("doc_id", predicted_language(odd_docs, languages)["lang_pred"].alias("l")).toPandas()
     assert set(odd.l[odd.doc_id < 3]) == {"und"}
+    emoji = spark.createDataFrame([("\U0001f600\U0001f600 123",), ("\U00020000",)], "text string")  # the second is a letter
+    assert [r[0] == "und" for r in emoji.select(predicted_language(emoji, languages)["lang_pred"]).collect()] == [True, False]
     blank = train_toxicity(no_docs, no_docs.withColumn("toxic", F.lit(1)))
     assert odd_docs.select(toxicity_score(odd_docs, blank)).count() == odd_docs.count()
 
@@ -113,6 +115,7 @@ def test_encoding_is_that_of_byte_pair_merges():
     rng = random.Random(4)
     parts = ["a", " ", "  ", "\n", "é", "日本", "😀", "'s", "ll", "12", "<|endoftext|>", "====", "the", " The", "\x85", "\0"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000)] + ["a" * 3000, ""]
+    texts.append("".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(100_000)))  # one word
     expected = Tokenizer.from_file(path)
     for text, ids in zip(texts, coder.encode(texts)):
         assert ids.tolist() == expected.encode(text, add_special_tokens=False).ids
