@@ -3,7 +3,7 @@
 Encoding turns typed rows into JSON text with ``to_json``; decoding parses it
 with ``from_json`` against a declared all-text schema, so numbers keep their
 written form and no inference pass over the data is needed.  A hidden corrupt
-record column tells apart text that is not a JSON object.
+record column tells apart text that is not exactly one JSON object.
 """
 
 from __future__ import annotations
@@ -25,12 +25,37 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
+#: A JSON number outside strings, after all that stands between it and the number before it.
+_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9A-Za-z.+-]|\s*:)")
+
+
+def _parse_one(text: Column, schema: T.StructType) -> Column:
+    """Parses ``text`` as exactly one JSON object; NULL if it is empty or ``null``.
+
+    Numbers are quoted first, since the parser would write them anew (``12.30`` as ``12.3``).  The text
+    then becomes one member of an object with a second one behind it, which is only reached if the
+    text is one whole value.
+    """
+    around = _with_corrupt(T.StructType([T.StructField("one", schema), T.StructField("end", T.StringType())]))
+    quoted = F.regexp_replace(text, _NUMBER, '$1"$2"')
+    parsed = F.from_json(F.concat(F.lit('{"one":'), quoted, F.lit(',"end":"1"}')), around, _PARSE_OPTIONS)
+
+    def checked(p: Column) -> Column:
+        broken = p[CORRUPT].isNotNull() | p["end"].isNull()
+        return F.when(broken | p["one"].isNotNull(), F.struct(
+            *[p["one"][name].alias(name) for name in schema.names], F.when(broken, text).alias(CORRUPT)))
+
+    return F.when(F.trim(text) != "", F.transform(F.array(parsed), checked)[0])
+
+
 def parse_record(value: Column, feed: Feed) -> Column:
     """Parses one record's JSON text into a struct of the feed's fields as text.
 
-    The struct carries ``_corrupt_record``; see :func:`is_object`.
+    Numbers keep the text they were written in.  The struct carries ``_corrupt_record``; see
+    :func:`is_object`.
     """
-    return F.from_json(value, _with_corrupt(feed.text_schema()), _PARSE_OPTIONS)
+    return _parse_one(value, feed.text_schema())
 
 
 def parsed_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -43,22 +68,17 @@ def parsed_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
-def is_object(parsed: Column, text: Column | None = None) -> Column:
-    """True when the parsed text was a JSON object (not empty, null, truncated, ...).
-
-    With ``text``, the text must also end with the object's closing brace: the
-    parser stops after the first value, so ``{"a": 1} junk`` would otherwise pass.
-    """
-    ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return ok if text is None else ok & text.rlike(r"\}\s*$")
+def is_object(parsed: Column) -> Column:
+    """True when the parsed text was one JSON object (not empty, null, truncated, two of them, ...)."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
 def envelope_schema(feed: Feed) -> T.StructType:
-    return _with_corrupt(T.StructType([
+    return T.StructType([
         T.StructField("StreamName", T.StringType(), True),
         T.StructField("Data", feed.text_schema(), True),
         T.StructField("PartitionKey", T.StringType(), True),
-    ]))
+    ])
 
 
 def parse_stream_envelope(data: Column, feed: Feed) -> Column:
@@ -67,7 +87,7 @@ def parse_stream_envelope(data: Column, feed: Feed) -> Column:
     ``Data`` comes back as the struct of the feed's fields as text; a ``Data``
     member that is not an object marks the envelope corrupt.
     """
-    return F.from_json(data, envelope_schema(feed), _PARSE_OPTIONS)
+    return _parse_one(data, envelope_schema(feed))
 
 
 def record_struct(df: DataFrame, feed: Feed) -> Column:
@@ -139,11 +159,10 @@ def decode_envelope(df: DataFrame, feed: Feed, kind: str, column: str = "value")
     if kind == "batch":
         texts = df.select(F.explode(batch_envelope_records(F.col(column))).alias("_text"))
         parsed = parsed_once(texts, parse_record(F.col("_text"), feed), "_rec")
-        return (parsed.where(is_object(F.col("_rec"), F.col("_text")))
+        return (parsed.where(is_object(F.col("_rec")))
                       .select(*[F.col(f"_rec.{f}").alias(f) for f in feed.fields]))
     if kind == "stream":
         parsed = parsed_once(df, parse_stream_envelope(F.col(column), feed), "_env")
-        ok = (F.col("_env.Data").isNotNull() & F.col(f"_env.{CORRUPT}").isNull()
-              & F.col(column).rlike(r"\}\s*$"))
+        ok = F.col("_env.Data").isNotNull() & F.col(f"_env.{CORRUPT}").isNull()
         return parsed.where(ok).select(*[F.col(f"_env.Data.{f}").alias(f) for f in feed.fields])
     raise ValueError(f"unknown envelope kind: {kind}")

@@ -27,13 +27,12 @@ def stream_feed(stream_name: Column) -> Column:
     return F.nullif(F.regexp_extract(stream_name, r"-(pin|geo|user)$", 1), F.lit(""))
 
 
-def envelope_reason(env: Column, feed: Feed, text: Column | None = None) -> Column:
+def envelope_reason(env: Column, feed: Feed) -> Column:
     """Why a parsed envelope does not give a usable record of ``feed``; NULL if it does."""
     rec = env["Data"]
     key = rec[feed.key]
-    trailing = F.lit(False) if text is None else ~text.rlike(r"\}\s*$")
     return (F.when(env.isNull(), F.lit("empty envelope"))
-             .when(env[CORRUPT].isNotNull() | trailing,
+             .when(env[CORRUPT].isNotNull(),
                    F.lit("envelope or its Data is not a JSON object"))
              .when(rec.isNull(), F.lit("no Data record"))
              .when(key.isNull(), F.lit("missing key"))
@@ -49,7 +48,7 @@ def decode_envelopes(raw: DataFrame, feed: Feed) -> DataFrame:
     env = parse_stream_envelope(F.col("data"), feed)
     return (parsed_once(raw, env, "_env")
             .withColumn("_rec", F.col("_env.Data"))
-            .withColumn("_reason", envelope_reason(F.col("_env"), feed, F.col("data"))))
+            .withColumn("_reason", envelope_reason(F.col("_env"), feed)))
 
 
 def stream_records(raw: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -59,8 +58,7 @@ def stream_records(raw: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> Da
     that do not decode are skipped.
     """
     decoded = decode_envelopes(raw, feed)
-    ok = (F.col("_rec").isNotNull() & F.col(f"_env.{CORRUPT}").isNull()
-          & F.col("data").rlike(r"\}\s*$"))
+    ok = F.col("_rec").isNotNull() & F.col(f"_env.{CORRUPT}").isNull()
     return decoded.where(ok).select(*keep, *[F.col(f"_rec.{f}").alias(f) for f in feed.fields])
 
 

@@ -55,13 +55,13 @@ def decode_topic(raw: DataFrame, feed: Feed, value: str = "value",
     """
     spec = feed.narrowed(fields + (feed.key,)) if fields else feed
     parsed = parsed_once(raw, parse_record(F.col(value), spec), "_rec")
-    return parsed.withColumn("_status", record_status(F.col("_rec"), feed, F.col(value)))
+    return parsed.withColumn("_status", record_status(F.col("_rec"), feed))
 
 
-def record_status(rec: Column, feed: Feed, text: Column | None = None) -> Column:
-    """``not_object``, ``bad_key`` or ``ok`` for a parsed record and its text."""
+def record_status(rec: Column, feed: Feed) -> Column:
+    """``not_object``, ``bad_key`` or ``ok`` for a parsed record."""
     key = rec[feed.key]
-    return (F.when(~is_object(rec, text), F.lit("not_object"))
+    return (F.when(~is_object(rec), F.lit("not_object"))
              .when(~is_whole_number(key), F.lit("bad_key"))
              .otherwise(F.lit("ok")))
 
