@@ -1,6 +1,7 @@
 -- Shared cleaning steps: landed topic records read as text, then cleaned.
 -- Whole numbers: optional sign and digits with surrounding blanks.
 -- Follower counts: digits, optional decimal part, optional k/K/m/M suffix.
+-- Stream rows have no offset; their place by shard and sequence number stands in for it.
 -- Wire times: MM/dd/yyyy, HH:mm:ss read on the UTC clock.
 pin_read AS (
     SELECT topic_partition, record_offset, landed_at,
@@ -30,7 +31,8 @@ user_read AS (
     WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
 ),
 pin_stream_read AS (
-    SELECT NULL::INTEGER AS topic_partition, NULL::BIGINT AS record_offset, arrival_time AS landed_at,
+    SELECT NULL::INTEGER AS topic_partition, rank() OVER (ORDER BY shard_id, sequence_number) AS record_offset,
+           arrival_time AS landed_at,
            data->'$.Data'->>'$.index' AS "index", data->'$.Data'->>'$.unique_id' AS unique_id,
            data->'$.Data'->>'$.title' AS title, data->'$.Data'->>'$.description' AS description,
            data->'$.Data'->>'$.poster_name' AS poster_name,
@@ -45,7 +47,8 @@ pin_stream_read AS (
                ELSE false END
 ),
 geo_stream_read AS (
-    SELECT NULL::INTEGER AS topic_partition, NULL::BIGINT AS record_offset, arrival_time AS landed_at,
+    SELECT NULL::INTEGER AS topic_partition, rank() OVER (ORDER BY shard_id, sequence_number) AS record_offset,
+           arrival_time AS landed_at,
            data->'$.Data'->>'$.ind' AS ind, data->'$.Data'->>'$.timestamp' AS "timestamp",
            data->'$.Data'->>'$.latitude' AS latitude, data->'$.Data'->>'$.longitude' AS longitude,
            data->'$.Data'->>'$.country' AS country
@@ -55,7 +58,8 @@ geo_stream_read AS (
                ELSE false END
 ),
 user_stream_read AS (
-    SELECT NULL::INTEGER AS topic_partition, NULL::BIGINT AS record_offset, arrival_time AS landed_at,
+    SELECT NULL::INTEGER AS topic_partition, rank() OVER (ORDER BY shard_id, sequence_number) AS record_offset,
+           arrival_time AS landed_at,
            data->'$.Data'->>'$.ind' AS ind, data->'$.Data'->>'$.first_name' AS first_name,
            data->'$.Data'->>'$.last_name' AS last_name, data->'$.Data'->>'$.age' AS age,
            data->'$.Data'->>'$.date_joined' AS date_joined

@@ -21,12 +21,14 @@ from feedyard.feeds import FEEDS, SOURCE_TABLES, STREAM_TABLES, TOPIC_TABLES, US
 from feedyard.functions.wire import format_temporals
 from feedyard.operators import quality
 from feedyard.operators.cleaning import clean_feed
+from feedyard.operators.current import DELIVERY_ORDER, all_deliveries, join_current
 from feedyard.operators.joins import PIN_COLUMNS
 from feedyard.operators.joins import posts_enriched as join_all_feeds
 from feedyard.operators.joins import posts_with_geo as join_geo
 from feedyard.operators.joins import posts_with_users as join_users
-from feedyard.operators.merge import dedupe_deliveries, upsert_latest
+from feedyard.operators.merge import dedupe_deliveries, latest_per_key, upsert_latest
 from feedyard.operators.ranking import slice_by_key
+from feedyard.operators.tags import related_tags as similar_tags
 from feedyard.plans import batch, ingest
 from feedyard.plans import reports as R
 from feedyard.session import new_run_dir
@@ -344,20 +346,38 @@ def dedupe_topic_deliveries(spark: SparkSession, tables: str, out: str | None =
     return read_partitioned(spark, path).select(*META, "value")
 
 
-def upsert_latest_posts(spark: SparkSession, tables: str, table: str | None = None,
-                        buckets: int = 64) -> DataFrame:
-    """Merges the cleaned post deliveries into a post table keyed by ``ind``.
-
-    ``buckets`` sets the rewrite granularity when the table is created (size
-    it so a bucket holds a few hundred megabytes); later merges keep it.
-    """
+def upsert_latest_posts(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Merges the cleaned post deliveries into a post table keyed by ``ind``."""
     rows = clean_rows(spark, tables, "pin", keep=META)
-    path = table or new_run_dir(spark, "upsert_latest_posts")
-    merged = upsert_latest(spark, path, rows, "ind",
-                           ["landed_at", "topic_partition", "record_offset"], buckets)
+    merged = upsert_latest(spark, table or new_run_dir(spark, "upsert_latest_posts"), rows, "ind",
+                           ["landed_at", "topic_partition", "record_offset"])
     return merged.select(*PIN_COLUMNS, "landed_at")
 
 
+def _feed_deliveries(spark: SparkSession, tables: str, feed: str) -> DataFrame:
+    streamed = read_stream_table(spark, table_path(tables, STREAM_TABLES[feed]))
+    return all_deliveries(topic_records(spark, tables, feed), streamed, feed)
+
+
+def current_posts(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """One current row per post, with its location and user, from all topic and stream deliveries.
+
+    ``table`` is a folder that holds one table per feed, keyed by ``ind``.  New deliveries are merged into
+    these, in any order, and reports that read them count each post once.
+    """
+    path = table or new_run_dir(spark, "current_posts")
+    return join_current({
+        feed: upsert_latest(spark, f"{path}/{feed}", _feed_deliveries(spark, tables, feed), "ind", DELIVERY_ORDER)
+        for feed in FEEDS})
+
+
+def related_tags(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """For each tag of the current posts, the ``k`` tags most similar to it by the posts they share."""
+    deliveries = _feed_deliveries(spark, tables, "pin").select("ind", "tag_list", *DELIVERY_ORDER)
+    path = new_run_dir(spark, "related_tags")
+    return similar_tags(_write_parquet(latest_per_key(deliveries, "ind", DELIVERY_ORDER).select("tag_list"), path), k)
+
+
 def source_slice_by_offset(spark: SparkSession, tables: str, offset: int = 1000,
                            n: int = 100) -> DataFrame:
     """Source posts at positions ``offset .. offset+n-1`` in key order."""

@@ -8,7 +8,7 @@ from compare import data_dir
 from feedyard.plans import jobs
 
 JOBS = ["read_pin_topic", "read_geo_topic", "read_user_topic", "quarantine_malformed_records",
-        "dedupe_topic_deliveries", "upsert_latest_posts", "source_slice_by_offset"]
+        "dedupe_topic_deliveries", "upsert_latest_posts", "current_posts", "related_tags", "source_slice_by_offset"]
 #: These return a row for each report or feed, with the number of rows it has.
 SUMMARIES = {"batch_reports_run": "row_count", "topic_incremental_clean_load": "rows_written"}
 

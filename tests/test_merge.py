@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from feedyard.feeds import FEEDS
 from feedyard.operators.cleaning import clean_feed
-from feedyard.operators.merge import dedupe_deliveries, latest_per_key, upsert_latest
+from feedyard.operators import merge
+from feedyard.operators.merge import dedupe_deliveries, latest_per_key, read_merged, upsert_latest
 from feedyard.sources.topics import META, read_topic
 
 ORDER = ["landed_at", "topic_partition", "record_offset"]
@@ -40,19 +41,14 @@ def test_upsert_in_two_batches_equals_one_merge(spark, scratch):
     rows = clean_feed(read_topic(spark, topic, FEEDS["pin"]), "pin", keep=META)
     early = rows.where(F.col("landed_at") < F.lit("2026-11-05").cast("timestamp"))
     late = rows.where(F.col("landed_at") >= F.lit("2026-11-05").cast("timestamp"))
-    once = multiset(upsert_latest(spark, f"{scratch}/once", rows, "ind", ORDER, buckets=8))
+    once = multiset(upsert_latest(spark, f"{scratch}/once", rows, "ind", ORDER, bucket_rows=200))
     table = f"{scratch}/twice"
-    upsert_latest(spark, table, early, "ind", ORDER, buckets=8)
-    upsert_latest(spark, table, late, "ind", ORDER, buckets=8)
-    assert multiset(spark.read.parquet(table).drop("bucket", "_buckets")) == once
-    # Re-merging old deliveries changes nothing.
-    before = multiset(spark.read.parquet(table))
-    upsert_latest(spark, table, early, "ind", ORDER, buckets=8)
-    assert multiset(spark.read.parquet(table)) == before
+    upsert_latest(spark, table, early, "ind", ORDER, bucket_rows=50)
+    assert multiset(upsert_latest(spark, table, late, "ind", ORDER, bucket_rows=50)) == once
+    # Merging old deliveries again changes nothing, also when buckets are dealt anew.
+    assert multiset(upsert_latest(spark, table, early, "ind", ORDER, bucket_rows=5)) == once
+    assert multiset(read_merged(spark, table)) == once
     assert len(once) == rows.where(F.col("ind").isNotNull()).select("ind").distinct().count()
-    # A later merge keeps the table's bucket count even when asked for another.
-    upsert_latest(spark, table, late, "ind", ORDER, buckets=3)
-    assert multiset(spark.read.parquet(table)) == before
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, scratch):
@@ -60,18 +56,44 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     base = spark.createDataFrame([(k, t, 0, k, f"v{k}") for k in range(200)],
                                  "ind long, landed_at timestamp, topic_partition int, record_offset long, v string")
     table = f"{scratch}/t"
-    upsert_latest(spark, table, base, "ind", ORDER, buckets=16)
+    upsert_latest(spark, table, base, "ind", ORDER, bucket_rows=20)
     before = files(table)
     update = spark.createDataFrame([(7, t + dt.timedelta(hours=1), 0, 999, "new")], base.schema)
-    after_df = upsert_latest(spark, table, update, "ind", ORDER, buckets=16)
+    got = {r.ind: r.v for r in upsert_latest(spark, table, update, "ind", ORDER, bucket_rows=20).collect()}
     after = files(table)
-    changed = {k.split("/")[0] for k in set(before) ^ set(after)}
-    changed |= {k.split("/")[0] for k in before if k in after and before[k] != after[k]}
-    assert len(changed) == 1
-    got = {r.ind: r.v for r in after_df.collect()}
+    assert before.items() <= after.items()  # no file was changed
+    assert len({k.split("/")[2] for k in set(after) - set(before) if k.startswith("rows")}) == 1
     assert got[7] == "new" and len(got) == 200 and got[8] == "v8"
 
 
+def test_a_merge_that_stops_halfway_changes_nothing(spark, scratch, monkeypatch):
+    rows = spark.range(40).withColumn("at", F.col("id"))
+    table, newer = f"{scratch}/t", rows.withColumn("at", F.lit(99).cast("long"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(merge, "_publish", stop)  # after all rows are written, before they count
+        with pytest.raises(RuntimeError):
+            upsert_latest(spark, table, rows, "id", ["at"])
+    with pytest.raises(ValueError):
+        read_merged(spark, table)
+    upsert_latest(spark, table, rows, "id", ["at"], bucket_rows=10)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(merge, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            upsert_latest(spark, table, newer, "id", ["at"], bucket_rows=10)
+    assert multiset(read_merged(spark, table)) == multiset(rows)
+    assert multiset(upsert_latest(spark, table, newer, "id", ["at"], bucket_rows=10)) == multiset(newer)
+
+
+def test_a_table_without_rows_keeps_its_columns(spark, scratch):
+    none = spark.createDataFrame([], "id long, at long")
+    assert upsert_latest(spark, f"{scratch}/t", none, "id", ["at"]).schema == none.schema
+    assert upsert_latest(spark, f"{scratch}/t", spark.createDataFrame([(1, 2)], none.schema), "id", ["at"]).count() == 1
+
+
 def test_dedupe_keeps_one_row_per_partition_and_offset(spark):
     raw = spark.read.parquet(f"{data_dir('odd')}/pin_topic.parquet")
     out = dedupe_deliveries(raw)
