@@ -18,8 +18,9 @@ from feedyard.feeds import FEEDS
 from feedyard.functions.wire import (
     batch_envelope, batch_envelope_records, encode_record, stream_envelope,
 )
+from feedyard.operators.cleaning import clean_feed
 from feedyard.sources.publish import publish_records
-from feedyard.sources.topics import land_topic
+from feedyard.sources.topics import land_topic, topic_records
 
 
 def _key(feed: str) -> Column:
@@ -64,6 +65,36 @@ def ingest_to_topics(sources: dict[str, DataFrame], root: str, prefix: str = "fe
     return landed
 
 
+def _clean_digests(raw: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The key and a digest of the whole clean row of each record in ``raw``; NULLs are equal to each other."""
+    clean = clean_feed(topic_records(raw, FEEDS[feed], keep=keep), feed, keep=keep)
+    row = F.to_json(F.struct(*FEEDS[feed].clean_columns), {"ignoreNullFields": "false"})
+    return clean.select(*keep, "ind", F.sha2(row, 256).alias("digest"))
+
+
+def missing_records(sources: dict[str, DataFrame], topics: dict[str, DataFrame], partitions: int = 6) -> DataFrame:
+    """``(feed, ind, reason, topic_partition, value)``: source rows whose record never arrived intact.
+
+    A record has arrived if some topic row of its feed gives the same clean row, whatever else was
+    delivered for the key.  Otherwise ``reason`` is ``missing`` if no clean row has its key, else
+    ``damaged``.  ``topics`` holds topic rows with a ``value``, ``value`` is the record to send again.
+
+    Repeated deliveries are reduced to one digest before they are joined, so a key that was sent very
+    often weighs no more than others.
+    """
+    parts = []
+    for feed, df in sources.items():
+        sent = df.select(F.explode(batch_envelope_records(batch_envelope(df, FEEDS[feed]))).alias("value"))
+        own = _clean_digests(sent, feed, keep=("value",))
+        arrived = _clean_digests(topics[feed], feed).where("ind IS NOT NULL").distinct()
+        known = arrived.select("ind").distinct().withColumn("known", F.lit(True))
+        lost = own.join(arrived, ["ind", "digest"], "left_anti").join(known, "ind", "left")
+        parts.append(lost.select(
+            F.lit(feed).alias("feed"), "ind", F.when(F.col("known"), "damaged").otherwise("missing").alias("reason"),
+            F.pmod("ind", F.lit(partitions)).cast("int").alias("topic_partition"), "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_landed_records(spark: SparkSession, landed: dict[str, str]) -> DataFrame:
     """``(feed, topic_partition, ind, value)`` of landed topic folders."""
     parts = []
@@ -112,3 +143,10 @@ def publish_feed_records(sources: dict[str, DataFrame], target: str, prefix: str
     publish_records(rec.select(F.concat(F.lit(f"{prefix}."), F.col("feed")).alias("destination"),
                                F.col("ind").cast("string").alias("key"), "value"),
                     target, fmt, options)
+
+
+def published_counts(sources: dict[str, DataFrame], prefix: str = "feed") -> DataFrame:
+    """``(destination, records)``: how many records :func:`publish_feed_records` sends to each topic."""
+    return reduce(DataFrame.unionByName, [
+        df.groupBy(F.lit(topic_name(prefix, feed)).alias("destination")).agg(F.count("*").alias("records"))
+        for feed, df in sources.items()])

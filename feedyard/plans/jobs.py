@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from feedyard.feeds import FEEDS, SOURCE_TABLES, STREAM_TABLES, TOPIC_TABLES, USER
 from feedyard.functions.wire import format_temporals
@@ -37,7 +38,7 @@ from feedyard.sources.jdbc import read_source_table
 from feedyard.sources.streams import read_stream_table, stream_records
 from feedyard.sources.tables import load_table, read_partitioned, stream_glob, table_path, write_partitioned
 from feedyard.sources.topics import (
-    META, landed_topic_rows, read_topic, select_partitions, stage_topic, staged_records,
+    META, land_topic, landed_topic_rows, read_topic, select_partitions, stage_topic, staged_records,
 )
 from feedyard.streaming import incremental
 from feedyard.streaming import reports as live
@@ -404,6 +405,32 @@ def ingest_sources_to_topics(spark: SparkSession, tables: str, partitions: int =
     return ingest.read_landed_records(spark, landed)
 
 
+def resend_missing_records(spark: SparkSession, tables: str, partitions: int = 6, landed_root: str | None = None,
+                           prefix: str = "feed") -> DataFrame:
+    """Finds source rows whose record never reached its topic intact, and lands these records again.
+
+    They become new JSON lines under ``<landed_root>/topics/<prefix>.<feed>/partition=<n>/``, beside any that
+    lie there.  What lies there counts as arrived, so a second run with the same folder sends nothing.
+    """
+    root = landed_root or new_run_dir(spark, "resend_missing_records")
+    topics = {f: load_table(spark, tables, TOPIC_TABLES[f]).select("value") for f in FEEDS}
+    for feed in FEEDS:
+        try:
+            landed = landed_topic_rows(spark, root, ingest.topic_name(prefix, feed)).select("value")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            topics[feed] = topics[feed].unionByName(landed)
+    found = _write_parquet(ingest.missing_records(_sources(spark, tables), topics, partitions),
+                           new_run_dir(spark, "missing_records"))
+    for feed in FEEDS:
+        again = found.where(F.col("feed") == feed)
+        if not again.isEmpty():
+            land_topic(again, root, ingest.topic_name(prefix, feed), F.col("topic_partition"))
+    return found
+
+
 def ingest_sources_to_streams(spark: SparkSession, tables: str, prefix: str = "feed",
                               key_column: str | None = None, out: str | None = None,
                               jdbc_url: str | None = None,
@@ -430,8 +457,8 @@ def publish_records_to_broker(spark: SparkSession, tables: str, target: str | No
     """
     path = target or new_run_dir(spark, "publish_records_to_broker")
     ingest.publish_feed_records(_sources(spark, tables), path, prefix, fmt)
-    if fmt == "kafka":
-        return spark.createDataFrame([], "destination string, records long")
+    if fmt == "kafka":  # a broker is not read back; its records are those that were sent
+        return ingest.published_counts(_sources(spark, tables), prefix)
     sent = spark.read.format(fmt).schema("key string, value string, destination string").load(path)
     return sent.groupBy("destination").agg(F.count(F.lit(1)).alias("records"))
 
