@@ -30,10 +30,10 @@ def _runs(words):
             start = at
             while at + period < len(words) and words[at] == words[at + period]:
                 at += 1
-            run = words[start:at + period]
-            shorter = any(run[p:] == run[:-p] for p in range(1, period))
-            if len(run) >= max(6, 4 * period) and not shorter:
-                found.append((start, len(run), period))
+            if at + period - start >= max(6, 4 * period):
+                run = words[start:at + period]
+                if not any(run[p:] == run[:-p] for p in range(1, period)):
+                    found.append((start, len(run), period))
             at += at == start
     return sorted(found, key=lambda r: (r[0], r[2]))
 
