@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedyard.feeds import FEEDS, Feed
 from feedyard.functions.columns import (
-    blank_to_null, parse_count, parse_timestamp, placeholder_to_null,
+    blank_to_null, parse_count, parse_timestamp, placeholder_to_null, to_long,
 )
 from feedyard.functions.wire import parse_stream_envelope, parsed_once
 from feedyard.sources.streams import envelope_reason, stream_feed
@@ -35,8 +35,8 @@ def topic_rejects(raw: DataFrame, feed: Feed) -> DataFrame:
                            "landed_at", "value", reason.alias("reason")))
 
 
-def envelope_rejects(raw: DataFrame) -> DataFrame:
-    """Stream rows whose envelope does not decode into a record of their stream's feed.
+def check_envelopes(raw: DataFrame) -> DataFrame:
+    """Adds to stream rows their ``feed``, the ``reason`` why they hold no usable record, and the record's ``key``.
 
     One pass: each row is parsed once, with the schema of the feed its stream
     names, and rows of unknown streams are reported as such.
@@ -50,9 +50,14 @@ def envelope_rejects(raw: DataFrame) -> DataFrame:
                       envelope_reason(F.col(f"_envs.{name}"), spec))
                for name, spec in FEEDS.items()]
     reason = F.when(F.col("feed").isNull(), F.lit("unknown stream")).otherwise(F.coalesce(*reasons))
-    return (decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
-                   .select("feed", "stream_name", "sequence_number", "arrival_time", "data",
-                           "reason"))
+    keys = [F.col(f"_envs.{name}.Data.{spec.key}") for name, spec in FEEDS.items()]
+    return decoded.select(*raw.columns, "feed", reason.alias("reason"), to_long(F.coalesce(*keys)).alias("key"))
+
+
+def envelope_rejects(raw: DataFrame) -> DataFrame:
+    """Stream rows whose envelope does not decode into a record of their stream's feed."""
+    return (check_envelopes(raw).where(F.col("reason").isNotNull())
+            .select("feed", "stream_name", "sequence_number", "arrival_time", "data", "reason"))
 
 
 def follower_count_audit(records: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ from feedyard.operators.joins import posts_enriched as join_all_feeds
 from feedyard.operators.joins import posts_with_geo as join_geo
 from feedyard.operators.joins import posts_with_users as join_users
 from feedyard.operators.merge import dedupe_deliveries, latest_per_key, upsert_latest
+from feedyard.operators.nearest import fill_countries
+from feedyard.operators.profiles import poster_profiles as profile_posters
 from feedyard.operators.ranking import slice_by_key
 from feedyard.operators.tags import related_tags as similar_tags
 from feedyard.plans import batch, ingest
@@ -35,12 +37,13 @@ from feedyard.plans import reports as R
 from feedyard.session import new_run_dir
 from feedyard.sources.delimited import read_delimited, write_delimited
 from feedyard.sources.jdbc import read_source_table
+from feedyard.sources.ranges import balanced_ranges, range_predicates
 from feedyard.sources.streams import read_stream_table, stream_records
 from feedyard.sources.tables import load_table, read_partitioned, stream_glob, table_path, write_partitioned
 from feedyard.sources.topics import (
     META, land_topic, landed_topic_rows, read_topic, select_partitions, stage_topic, staged_records,
 )
-from feedyard.streaming import incremental
+from feedyard.streaming import answers, health, incremental
 from feedyard.streaming import reports as live
 from feedyard.streaming.clean_tables import run_clean_stream
 
@@ -379,6 +382,41 @@ def related_tags(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return similar_tags(_write_parquet(latest_per_key(deliveries, "ind", DELIVERY_ORDER).select("tag_list"), path), k)
 
 
+def poster_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Each account's posts, followers, countries, leading categories and active period, each post counted once."""
+    posts = latest_per_key(_feed_deliveries(spark, tables, "pin").select(
+        "ind", "poster_name", "follower_count", "category", *DELIVERY_ORDER), "ind", DELIVERY_ORDER)
+    places = latest_per_key(_feed_deliveries(spark, tables, "geo").select(
+        "ind", "country", F.col("timestamp").alias("post_time"), *DELIVERY_ORDER), "ind", DELIVERY_ORDER)
+    return profile_posters(posts.drop(*DELIVERY_ORDER).join(places.drop(*DELIVERY_ORDER), "ind", "left"))
+
+
+def fill_missing_countries(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Gives located posts without a country that of the nearest located post, and returns what was filled in.
+
+    The whole location table, with these countries and all other rows as they were, is written to ``<out>/table``.
+    Its column ``is_filled`` marks the rows whose country was sought.
+    """
+    root = out or new_run_dir(spark, "fill_missing_countries")
+    geo = load_table(spark, tables, SOURCE_TABLES["geo"])
+    filled = _write_parquet(fill_countries(spark, geo, f"{root}/search"), f"{root}/table")
+    return filled.where("is_filled").select("ind", "country", "neighbour_ind", "distance_m")
+
+
+def balanced_source_read(spark: SparkSession, tables: str, n: int = 8) -> DataFrame:
+    """Reads each source table in ``n`` key ranges of equal row counts; returns the keys and rows read in each."""
+    reads = []
+    for name, feed in FEEDS.items():
+        rows = load_table(spark, tables, SOURCE_TABLES[name])
+        for number, own in enumerate(range_predicates(f"`{feed.key}`", balanced_ranges(rows, feed.key, n)), 1):
+            reads.append(rows.where(own).agg(F.min(feed.key).alias("first_key"), F.max(feed.key).alias("last_key"),
+                                             F.count("*").alias("source_rows"))
+                         .select(F.lit(name).alias("feed"), F.lit(number).alias("range_no"), "first_key", "last_key", "source_rows"))
+    if not reads:
+        return spark.createDataFrame([], "feed string, range_no int, first_key long, last_key long, source_rows long")
+    return reduce(DataFrame.unionByName, reads)
+
+
 def source_slice_by_offset(spark: SparkSession, tables: str, offset: int = 1000,
                            n: int = 100) -> DataFrame:
     """Source posts at positions ``offset .. offset+n-1`` in key order."""
@@ -557,3 +595,21 @@ def stream_users_joined_by_year(spark: SparkSession, tables: str,
     live.run_users_joined_by_year(spark, stream_glob(table_path(tables, STREAM_TABLES["user"])),
                                   f"{root}/updates", f"{root}/checkpoint")
     return live.current_users_joined_by_year(spark, f"{root}/updates")
+
+
+def _stream_sources(tables: str) -> dict[str, str]:
+    return {feed: stream_glob(table_path(tables, table)) for feed, table in STREAM_TABLES.items()}
+
+
+def stream_feed_health_by_hour(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Live counts per feed and hour: rows read, different records, malformed ones, and the posts they cover."""
+    root = out or new_run_dir(spark, "stream_feed_health_by_hour")
+    health.run_feed_health(spark, _stream_sources(tables), f"{root}/changes", f"{root}/checkpoint")
+    return health.current_feed_health(spark, f"{root}/changes")
+
+
+def live_reports_run(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The answers to all eight report questions, kept current from the three streams."""
+    root = out or new_run_dir(spark, "live_reports_run")
+    answers.run_reports(spark, _stream_sources(tables), f"{root}/answers", f"{root}/checkpoint")
+    return answers.current_answers(spark, f"{root}/answers")

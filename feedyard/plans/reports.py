@@ -18,7 +18,7 @@ from feedyard.operators.quantiles import weighted_lower_median
 from feedyard.operators.ranking import numbered, top_k, top_per_group
 
 
-def _counted_categories(pairs: DataFrame, group: str) -> DataFrame:
+def counted_categories(pairs: DataFrame, group: str) -> DataFrame:
     """Joined rows with a non-NULL category per ``(group, category)``."""
     counted = F.when(F.col("category").isNotNull(), F.col("pairs")).otherwise(F.lit(0))
     return pairs.groupBy(group, "category").agg(F.sum(counted).cast("bigint").alias("category_count"))
@@ -34,7 +34,7 @@ def _with_user_groups(user: DataFrame) -> DataFrame:
 def category_counts_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """Posts per country and category (a NULL-category group counts 0); by country."""
     pairs = pair_counts(pin, ["category"], geo, ["country"])
-    return (_counted_categories(pairs, "country")
+    return (counted_categories(pairs, "country")
             .select("country", "category", "category_count")
             .orderBy(F.col("country").asc_nulls_first(), F.col("category").asc_nulls_first()))
 
@@ -58,7 +58,7 @@ def category_counts_by_year(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """Posts per post year and category; by category."""
     years = geo.select("ind", utc_year(F.col("timestamp")).alias("post_year"))
     pairs = pair_counts(pin, ["category"], years, ["post_year"])
-    return (_counted_categories(pairs, "post_year")
+    return (counted_categories(pairs, "post_year")
             .select("post_year", "category", "category_count")
             .orderBy(F.col("category").asc_nulls_first(), F.col("post_year").asc_nulls_first()))
 
@@ -120,7 +120,7 @@ def category_counts_by_age_group(pin: DataFrame, user: DataFrame) -> DataFrame:
     """Posts per user age group and category; by category."""
     groups = user.select("ind", age_group(F.col("age")).alias("age_group"))
     pairs = pair_counts(pin, ["category"], groups, ["age_group"])
-    return (_counted_categories(pairs, "age_group")
+    return (counted_categories(pairs, "age_group")
             .select("age_group", "category", "category_count")
             .orderBy(F.col("category").asc_nulls_first(), F.col("age_group").asc_nulls_first()))
 
@@ -203,16 +203,16 @@ def reports_from_pairs(geo_pairs: DataFrame, user_pairs: DataFrame,
     Each report is one aggregation over a stored pair table, so the feeds are
     joined twice in total rather than once per report.
     """
-    by_country = (_counted_categories(geo_pairs, "country")
+    by_country = (counted_categories(geo_pairs, "country")
                   .select("country", "category", "category_count")
                   .orderBy(F.col("country").asc_nulls_first(), F.col("category").asc_nulls_first()))
-    by_year = (_counted_categories(geo_pairs, "post_year")
+    by_year = (counted_categories(geo_pairs, "post_year")
                .select("post_year", "category", "category_count")
                .orderBy(F.col("category").asc_nulls_first(), F.col("post_year").asc_nulls_first()))
     followers = (geo_pairs.groupBy("country", "poster_name")
                  .agg(F.max("follower_count").alias("follower_count"))
                  .orderBy(F.col("country").asc_nulls_first(), F.col("poster_name").asc_nulls_first()))
-    by_age = (_counted_categories(user_pairs, "age_group")
+    by_age = (counted_categories(user_pairs, "age_group")
               .select("age_group", "category", "category_count")
               .orderBy(F.col("category").asc_nulls_first(), F.col("age_group").asc_nulls_first()))
 

@@ -83,10 +83,10 @@ def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STREAM_SCHEMA).parquet(path)
 
 
-def read_feed_stream(spark: SparkSession, path: str | None, feed: Feed, fmt: str = "parquet",
+def read_stream_rows(spark: SparkSession, path: str | None, fmt: str = "parquet",
                      options: dict[str, str] | None = None,
                      columns: dict[str, str] | None = None) -> DataFrame:
-    """Reads one feed's stream records as a streaming DataFrame of text fields.
+    """Reads stream records, still in their envelopes, as a streaming DataFrame.
 
     ``fmt`` names any streaming source: files in the stream layout, or a
     stream service connector whose column names ``columns`` maps onto the
@@ -96,8 +96,14 @@ def read_feed_stream(spark: SparkSession, path: str | None, feed: Feed, fmt: str
     if fmt in ("parquet", "json", "orc", "csv"):
         reader = reader.schema(STREAM_SCHEMA)
     raw = reader.load(path) if path else reader.load()
-    if columns:
-        raw = stream_rows(raw, columns)
+    return stream_rows(raw, columns) if columns else raw
+
+
+def read_feed_stream(spark: SparkSession, path: str | None, feed: Feed, fmt: str = "parquet",
+                     options: dict[str, str] | None = None,
+                     columns: dict[str, str] | None = None) -> DataFrame:
+    """Reads one feed's stream records as a streaming DataFrame of text fields (see :func:`read_stream_rows`)."""
+    raw = read_stream_rows(spark, path, fmt, options, columns)
     mine = raw.where(stream_feed(F.col("stream_name")) == F.lit(feed.name))
     return stream_records(mine, feed)
 

@@ -89,18 +89,31 @@ def category_count_changes(pin: DataFrame, geo: DataFrame) -> DataFrame:
         pair_count_changes, PAIR_OUTPUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def _write_batches(stream: DataFrame, out: str, checkpoint: str, output_mode: str,
-                   prepare) -> StreamingQuery:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prepare(batch).write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+def start_batches(stream: DataFrame, checkpoint: str, output_mode: str, write_batch,
+                  interval: str | None = None) -> StreamingQuery:
+    """Calls ``write_batch`` for each micro-batch.
 
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
+    Without ``interval`` this handles what has arrived and returns when done.  With one, such as
+    ``"1 minute"``, it returns a query that runs on at that interval until it is stopped.
+    """
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
+def write_batches(stream: DataFrame, out: str, checkpoint: str, output_mode: str, prepare,
+                  interval: str | None = None) -> StreamingQuery:
+    """Writes each micro-batch, as ``prepare`` returns it, to a folder of its own."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        prepare(batch).write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+    return start_batches(stream, checkpoint, output_mode, write_batch, interval)
+
+
 def run_category_counts_by_country(spark: SparkSession, pin_source: str, geo_source: str,
                                    out: str, checkpoint: str,
                                    source_format: str = "parquet") -> StreamingQuery:
@@ -112,7 +125,7 @@ def run_category_counts_by_country(spark: SparkSession, pin_source: str, geo_sou
         return batch.groupBy("country", "category").agg(
             F.sum("category_count").alias("category_count"))
 
-    return _write_batches(changes, out, checkpoint, "append", fold)
+    return write_batches(changes, out, checkpoint, "append", fold)
 
 
 def one_attempt_per_batch(written: DataFrame) -> DataFrame:
@@ -137,7 +150,7 @@ def run_users_joined_by_year(spark: SparkSession, user_source: str, out: str, ch
     users = clean_feed_stream(spark, user_source, "user", source_format)
     counts = (users.select(utc_year(F.col("date_joined")).alias("year_joined"), "ind")
                    .groupBy("year_joined").agg(F.count("ind").alias("number_users_joined")))
-    return _write_batches(counts, out, checkpoint, "update", lambda b: b)
+    return write_batches(counts, out, checkpoint, "update", lambda b: b)
 
 
 def current_users_joined_by_year(spark: SparkSession, out: str) -> DataFrame:
