@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 import pandas as pd
@@ -24,12 +24,13 @@ from pyspark.sql.utils import AnalysisException
 from feedyard.functions.columns import age_group, utc_year
 from feedyard.operators.quantiles import weighted_lower_median
 from feedyard.operators.ranking import top_per_group
-from feedyard.plans import reports
 from feedyard.streaming.clean_tables import clean_feed_stream
 from feedyard.streaming.reports import start_batches
 
 ANSWER_COLUMNS = {"question": "int", "country": "string", "year": "int", "age_group": "string", "category": "string",
                   "poster_name": "string", "value": "bigint"}
+#: What the questions group joined rows by.
+GROUPS = ("country", "year", "age_group")
 #: What joined rows are counted by; ``total`` says which questions a row of the totals serves.
 TOTAL_COLUMNS = ("total", "country", "year", "age_group", "category", "poster_name", "follower_count")
 POST = "category string, poster_name string, follower_count long"
@@ -110,27 +111,33 @@ def _summed(totals: DataFrame) -> DataFrame:
         top_per_group(summed.where(posters), ["country"], "follower_count").select(*summed.columns))
 
 
+def _asked(rows: DataFrame, questions: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Each row once for every question, grouped by that question's columns alone."""
+    groups = [F.struct(F.lit(number).alias("question"), *[
+        (F.col(c) if c in columns else F.lit(None)).cast(ANSWER_COLUMNS[c]).alias(c) for c in GROUPS])
+        for number, columns in questions.items()]
+    return rows.select(F.explode(F.array(*groups)).alias("asked"), "category", "follower_count", "pairs") \
+               .select("asked.*", "category", "follower_count", "pairs")
+
+
 def answers(totals: DataFrame) -> DataFrame:
     """The rows of all eight reports, from the totals."""
     def of(total: str) -> DataFrame:
         return totals.where(F.col("total") == total)
 
-    def median(*keys: str) -> DataFrame:
-        return weighted_lower_median(of("followers"), keys, "follower_count", "pairs", "value")
-
-    places = of("places").withColumnRenamed("year", "post_year")
+    posts = F.when(F.col("category").isNotNull(), F.col("pairs")).otherwise(0)
+    categories = (_asked(of("places"), {1: ["country"], 2: ["year"]}).unionByName(_asked(of("ages"), {4: ["age_group"]}))
+                  .groupBy("question", *GROUPS, "category").agg(F.sum(posts).alias("value")))
+    followers = _asked(of("followers"), {5: ["age_group"], 7: ["year"], 8: ["age_group", "year"]})
     found = [
-        reports.top_category_by_country(reports.counted_categories(places, "country")).withColumnRenamed("category_count", "value"),
-        reports.top_category_by_year(reports.counted_categories(places, "post_year"))
-        .withColumnsRenamed({"post_year": "year", "category_count": "value"}),
-        of("posters").select("country", "poster_name", F.col("follower_count").alias("value")),
-        reports.top_category_by_age_group(reports.counted_categories(of("ages"), "age_group")).withColumnRenamed("category_count", "value"),
-        median("age_group"), of("joined").select("year", F.col("pairs").alias("value")), median("year"), median("age_group", "year"),
+        top_per_group(categories, ["question", *GROUPS], "value"),
+        of("posters").select(F.lit(3).alias("question"), "country", "poster_name", F.col("follower_count").alias("value")),
+        weighted_lower_median(followers, ["question", *GROUPS], "follower_count", "pairs", "value"),
+        of("joined").select(F.lit(6).alias("question"), "year", F.col("pairs").alias("value")),
     ]
     return reduce(DataFrame.unionByName, [
-        rows.withColumn("question", F.lit(number)).select(*[
-            (F.col(c) if c in ("question", *rows.columns) else F.lit(None)).cast(kind).alias(c) for c, kind in ANSWER_COLUMNS.items()])
-        for number, rows in enumerate(found, 1)])
+        rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in ANSWER_COLUMNS.items()])
+        for rows in found])
 
 
 def _newest(spark: SparkSession, out: str, before: int | None = None) -> str | None:
