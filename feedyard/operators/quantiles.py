@@ -8,7 +8,8 @@ The exact selection runs in two levels so that no task has to hold a whole
 group.  Values are first placed in ordered buckets (number of digits and first
 three digits, at most about 17,000 per group); a running sum over bucket
 totals finds the bucket that holds the median and how much weight lies below
-it.  Only that bucket's distinct values are then ranked.
+it.  Only that bucket's distinct values are then ranked.  Both levels read the summed values from a
+checkpoint, so whatever they come from is computed once.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedyard.session import shared_root
+
 
 def value_bucket(v: Column) -> Column:
     """An order-preserving bucket of a whole number: digit count and first three digits.
@@ -52,8 +55,9 @@ def weighted_lower_median(dist: DataFrame, keys: Sequence[str], value: str, weig
     """
     keys = list(keys)
     v = F.col(value)
+    shared_root(dist.sparkSession)  # a checkpoint needs the shared folder
     values = (dist.groupBy(*keys, value).agg(F.sum(weight).alias("_w"))
-                  .withColumn("_b", value_bucket(v)))
+                  .withColumn("_b", value_bucket(v)).checkpoint())
     buckets = values.groupBy(*keys, "_b").agg(
         F.sum(F.when(v.isNotNull(), F.col("_w")).otherwise(F.lit(0))).alias("_bw"))
     by_group = Window.partitionBy(*keys)

@@ -8,7 +8,8 @@ from compare import data_dir
 from feedyard.plans import jobs
 
 JOBS = ["read_pin_topic", "read_geo_topic", "read_user_topic", "quarantine_malformed_records",
-        "dedupe_topic_deliveries", "upsert_latest_posts", "current_posts", "resend_missing_records", "related_tags", "source_slice_by_offset"]
+        "dedupe_topic_deliveries", "upsert_latest_posts", "current_posts", "resend_missing_records", "related_tags", "source_slice_by_offset",
+        "poster_profiles", "fill_missing_countries", "balanced_source_read", "stream_feed_health_by_hour", "live_reports_run"]
 #: These return a row for each report or feed, with the number of rows it has.
 SUMMARIES = {"batch_reports_run": "row_count", "topic_incremental_clean_load": "rows_written"}
 
