@@ -101,6 +101,33 @@ def test_joined_table_splits_the_hot_key(spark):
     assert "SortMergeJoin(skew=true)" in plan
 
 
+def test_wide_table_deals_a_hot_key_to_many_tasks(spark, scratch):
+    """Made-up feeds: key 7 is held 50, 40 and 30 times, the others once; NULL keys and lone keys drop out."""
+    from feedyard.operators.joins import PIN_COLUMNS, posts_enriched
+
+    def feed(hot, lone):
+        key = F.when(F.col("id") < hot, F.lit(7)).when(F.col("id") == hot, F.lit(None)).when(
+            F.col("id") == hot + 1, F.lit(lone)).otherwise(F.col("id") - hot + 100)
+        return spark.range(hot + 20).withColumn("ind", key.cast("long"))
+
+    own = F.col("id").cast("string")
+    pin = feed(50, 1).select("ind", own.alias("unique_id"), *[
+        F.lit(None).cast("long" if c == "follower_count" else "string").alias(c) for c in PIN_COLUMNS[2:]])
+    geo = feed(40, 2).select("ind", own.alias("country"), F.array(F.lit(1.0), F.lit(2.0)).alias("coordinates"),
+                             F.lit(dt.datetime(2020, 5, 1)).cast("timestamp").alias("timestamp"))
+    user = feed(30, 3).select("ind", own.alias("user_name"), F.lit(30).alias("age"),
+                              F.lit(dt.datetime(2016, 1, 1)).cast("timestamp").alias("date_joined"))
+    posts_enriched(pin, geo, user, f"{scratch}/feeds", task_rows=1000).write.parquet(f"{scratch}/out")
+    out = spark.read.parquet(f"{scratch}/out")
+    rows = [tuple(r) for r in out.select("ind", "unique_id", "country", "user_name").collect()]
+    assert sorted(rows) == sorted([(7, str(p), str(g), str(u)) for p in range(50) for g in range(40) for u in range(30)]
+                                  + [(100 + i, str(50 + i), str(40 + i), str(30 + i)) for i in range(2, 20)])
+    assert {(r.age_group, r.post_year, r.year_joined) for r in out.select("age_group", "post_year", "year_joined").distinct().collect()} == {
+        ("25-35", 2020, 2016)}
+    by_task = [r["count"] for r in out.where("ind = 7").groupBy(F.input_file_name()).count().collect()]
+    assert max(by_task) < 60_000 / 8
+
+
 def test_live_counts_with_a_hot_key(spark, scratch):
     """Made-up stream records: key 7 holds a third of both streams, arriving over two runs."""
     import json
