@@ -111,7 +111,8 @@ def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
     merge = uuid.uuid4().hex
     written = f"{table}/rows/merge={merge}"
     columns = latest.schema
-    latest.select("*", bucket).repartition(count, "bucket").write.partitionBy("bucket").parquet(written)
+    # Buckets that meet in one partition, or are large, are split over tasks by their bytes.
+    latest.select("*", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(written)
     sizes = (spark.read.schema(T.StructType([*columns, T.StructField("bucket", T.IntegerType())])).parquet(written)
              .groupBy("bucket").count().collect())
     buckets = {b: (merge, 0) for b in range(count)}

@@ -66,6 +66,22 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     assert got[7] == "new" and len(got) == 200 and got[8] == "v8"
 
 
+def test_a_large_bucket_is_written_by_many_tasks(spark, scratch):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    rows = spark.range(20_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        merged = upsert_latest(spark, f"{scratch}/t", rows, "id", ["id"])  # all rows in one bucket
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    by_file = [r["count"] for r in merged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_file) == 20_000 and max(by_file) <= 5_000
+    assert multiset(merged) == multiset(rows)
+
+
 def test_a_merge_that_stops_halfway_changes_nothing(spark, scratch, monkeypatch):
     rows = spark.range(40).withColumn("at", F.col("id"))
     table, newer = f"{scratch}/t", rows.withColumn("at", F.lit(99).cast("long"))
